@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ticksmith.functions import json as J
 from ticksmith.functions import topics as TP
-from ticksmith.functions.time import utc_date_of_micros
+from ticksmith.functions.numbers import plain_decimal_text
+from ticksmith.functions.time import micros, utc_date_of_micros
+from ticksmith.operators.common import once
 
 RECORD_ID = ["topic", "partition", "offset"]
 QUOTE_ID = ["topic", "partition", "seq"]
@@ -85,18 +87,6 @@ def parse_records(messages: DataFrame) -> DataFrame:
     return once(parsed.withColumn("ts", F.timestamp_micros(F.col("ts_us"))).withColumn("reason", reason))
 
 
-def once(df: DataFrame) -> DataFrame:
-    """Evaluate the columns of ``df`` exactly once per row.
-
-    Catalyst pushes filters below projections by inlining the projected
-    expressions; for columns derived from one parsed payload that would repeat
-    the parse for every reference. A one-element generator is a boundary that
-    filters on its outputs cannot cross, so later filters read the computed
-    values instead of re-deriving them.
-    """
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
-
-
 def spread_records(messages: DataFrame) -> DataFrame:
     """Records of spread topics only; the suffix test reaches the Parquet scan."""
     return messages.where(F.col("topic").endswith("_Spread") & TP.is_spread_topic(F.col("topic")))
@@ -172,3 +162,44 @@ def epoch_date_parts(messages: DataFrame) -> DataFrame:
                        F.year(day).alias("year"), F.month(day).alias("month"),
                        F.dayofmonth(day).alias("day"))
     return out.dropDuplicates(RECORD_ID)
+
+
+def payload_encode(quotes: DataFrame) -> DataFrame:
+    """Each decoded quote back as canonical JSON ``[time,"bid","ask","pair"]``.
+
+    Time is plain epoch seconds, prices plain decimals; trailing fractional
+    zeros and a bare point are removed.
+    """
+    seconds = plain_decimal_text((micros(F.col("ts")).cast("decimal(38,0)") / F.lit(1_000_000)).cast("decimal(38,6)"))
+    pair_json = F.regexp_replace(F.to_json(F.array(F.col("pair"))), r"^\[|\]$", "")
+    value = F.concat(F.lit("["), seconds, F.lit(',"'), plain_decimal_text(F.col("bid")), F.lit('","'),
+                     plain_decimal_text(F.col("ask")), F.lit('",'), pair_json, F.lit("]"))
+    return quotes.select("topic", "partition", F.col("seq").alias("offset"), value.alias("value"))
+
+
+def subscription_filter(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Distinct records of valid topics whose feed is on the active watchlist.
+
+    The watchlist is a small catalog; the semi join matches exchange, method
+    and pair (the record key) exactly and the interval null-safely, so a feed
+    listed twice still keeps each record once.
+    """
+    fields = TP.topic_fields(F.col("topic"))
+    records = messages.select(
+        *RECORD_ID, fields["valid"].alias("_valid"), fields["exchange"].alias("_exchange"),
+        fields["method"].alias("_method"), fields["interval_min"].alias("_interval"),
+        F.col("key").cast("string").alias("pair"),
+    ).where(F.col("_valid") & F.col("pair").isNotNull())
+    watch = subscriptions.where(F.col("active")).select(
+        F.col("exchange").alias("_s_exchange"), F.col("method").alias("_s_method"),
+        F.col("pair").alias("_s_pair"), F.col("interval_min").alias("_s_interval")).distinct()
+    cond = ((F.col("_exchange") == F.col("_s_exchange")) & (F.col("_method") == F.col("_s_method"))
+            & (F.col("pair") == F.col("_s_pair")) & F.col("_interval").eqNullSafe(F.col("_s_interval")))
+    kept = records.join(F.broadcast(watch), cond, "left_semi")
+    return kept.select(*RECORD_ID, "pair").dropDuplicates(RECORD_ID)
+
+
+def replay_dedup(quotes: DataFrame) -> DataFrame:
+    """Collapse quotes equal in (exchange, pair, ts, bid, ask): smallest seq and copy count."""
+    return quotes.groupBy("exchange", "pair", "ts", "bid", "ask").agg(
+        F.min("seq").alias("seq"), F.count(F.lit(1)).alias("n_copies"))

@@ -48,3 +48,18 @@ def topic_exclusion(spark: SparkSession, root: str) -> DataFrame:
 def epoch_date_parts(spark: SparkSession, root: str) -> DataFrame:
     """UTC calendar parts of each record's epoch time."""
     return D.epoch_date_parts(messages(spark, root))
+
+
+def payload_encode(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid spread record re-serialized as canonical JSON."""
+    return D.payload_encode(D.quote_decode(messages(spark, root)))
+
+
+def subscription_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Records of feeds on the active watchlist."""
+    return D.subscription_filter(messages(spark, root), read_table(spark, root, "subscriptions"))
+
+
+def replay_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Re-sent copies of a quote collapsed into one row with a copy count."""
+    return D.replay_dedup(D.quote_decode(messages(spark, root)))

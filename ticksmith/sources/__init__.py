@@ -1,5 +1,5 @@
 """Readers for the landed tables and the topic source."""
 
-from ticksmith.sources.tables import read_table, table_path
+from ticksmith.sources.tables import read_table, stream_path, table_path
 
-__all__ = ["read_table", "table_path"]
+__all__ = ["read_table", "stream_path", "table_path"]

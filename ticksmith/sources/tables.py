@@ -12,6 +12,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """A file-source path for table ``name``: its folder, or its single file as a glob.
+
+    Spark's streaming file source lists a folder or a glob pattern; the
+    bracketed dot turns a single landed file into such a pattern.
+    """
+    return f"{root.rstrip('/')}/{name}[.]parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
     """Read one landed table with its declared schema (no inference).
 
