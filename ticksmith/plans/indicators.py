@@ -47,3 +47,9 @@ def wilder_rsi(spark: SparkSession, root: str, n: int = 14) -> DataFrame:
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Per-bar features and a next-bar direction label."""
     return I.feature_table(bars(spark, root))
+
+
+def next_return_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Logistic model of next-bar direction, scored on the latest held-out bars."""
+    from ticksmith.operators.model import next_return_classifier as fit_and_score
+    return fit_and_score(I.feature_table(bars(spark, root)))

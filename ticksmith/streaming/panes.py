@@ -1,0 +1,218 @@
+"""Streaming spread statistics kept as pane aggregates in a versioned table.
+
+A pane is one slide interval of one pair. Every window is the union of
+``length / slide`` consecutive panes, so per-pane partial aggregates (count,
+exact spread sum, latest quote, newest time) are the only state needed:
+they merge additively, so a quote counts however late it arrives, and a
+window's statistics are a sum over its panes. Each micro-batch adds its panes
+to the previous version and writes a new version together with the derived
+outputs, so every output of a batch commits at once and a replayed batch
+changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ticksmith.functions.time import floor_micros, micros
+from ticksmith.operators import board as B
+from ticksmith.operators import decode as D
+from ticksmith.operators.sequence import changed, with_previous
+from ticksmith.operators.spreads import KEY, below_average, exact_mean, quote_order_key, window_params
+from ticksmith.schemas import MESSAGES
+from ticksmith.streaming.state import VersionedTable
+
+PANE_SCHEMA = ("exchange string, pair string, pane bigint, n_quotes bigint, spread_sum decimal(31,8), "
+               "k decimal(38,0), ts timestamp, seq bigint, bid decimal(20,8), ask decimal(20,8), "
+               "spread decimal(21,8), max_us bigint")
+
+
+def quote_stream(spark: SparkSession, source: str, delay: str = "1 hour",
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Valid spread quotes of the topic log as a stream; exact record copies are dropped
+    while they arrive within ``delay`` of log time."""
+    reader = spark.readStream.schema(MESSAGES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    records = reader.parquet(source).withWatermark("timestamp", delay) \
+        .dropDuplicatesWithinWatermark(D.RECORD_ID)
+    return D.with_spread(D.quote_decode(records, distinct=False))
+
+
+def batch_panes(quotes: DataFrame, slide_us: int) -> DataFrame:
+    """Pane partial aggregates of one batch of quotes."""
+    k = quote_order_key(F.col("ts"), F.col("seq"), F.col("partition"))
+    staged = quotes.withColumn("_k", k).withColumn("_us", micros(F.col("ts")))
+    return staged.groupBy(*KEY, floor_micros(F.col("_us"), slide_us).alias("pane")).agg(
+        F.count(F.lit(1)).alias("n_quotes"), F.sum("spread").alias("spread_sum"), F.max("_k").alias("k"),
+        F.max_by("ts", "_k").alias("ts"), F.max_by("seq", "_k").alias("seq"),
+        F.max_by("bid", "_k").alias("bid"), F.max_by("ask", "_k").alias("ask"),
+        F.max_by("spread", "_k").alias("spread"), F.max("_us").alias("max_us"))
+
+
+def merge_panes(base: DataFrame | None, delta: DataFrame) -> DataFrame:
+    """Add a batch's panes to the stored panes: counts and sums add, the later quote wins."""
+    if base is None:
+        return delta.select(*[c.split(" ")[0] for c in PANE_SCHEMA.split(", ")])
+    a, b = base.alias("a"), delta.alias("b")
+    j = a.join(b, [*KEY, "pane"], "full_outer")
+    newer = F.coalesce(F.col("b.k") > F.col("a.k"), F.col("a.k").isNull())
+
+    def pick(c: str) -> Column:
+        return F.when(newer, F.col(f"b.{c}")).otherwise(F.col(f"a.{c}")).alias(c)
+
+    return j.select(
+        *KEY, "pane",
+        (F.coalesce(F.col("a.n_quotes"), F.lit(0)) + F.coalesce(F.col("b.n_quotes"), F.lit(0))).alias("n_quotes"),
+        (F.coalesce(F.col("a.spread_sum"), F.lit(0)) + F.coalesce(F.col("b.spread_sum"), F.lit(0)))
+        .cast("decimal(31,8)").alias("spread_sum"),
+        F.greatest(F.col("a.k"), F.col("b.k")).alias("k"),
+        pick("ts"), pick("seq"), pick("bid"), pick("ask"), pick("spread"),
+        F.greatest(F.col("a.max_us"), F.col("b.max_us")).alias("max_us"))
+
+
+def pane_windows(panes: DataFrame, length_us: int, slide_us: int) -> DataFrame:
+    """Every non-empty window from the panes: count, exact sum and latest quote."""
+    n = length_us // slide_us
+    ends = F.array(*[F.col("pane") + F.lit((i + 1) * slide_us) for i in range(n)])
+    expanded = panes.withColumn("_end", F.explode(ends))
+    return expanded.groupBy(*KEY, "_end").agg(
+        F.sum("n_quotes").alias("n_quotes"), F.sum("spread_sum").cast("decimal(31,8)").alias("spread_sum"),
+        F.max_by("bid", "k").alias("bid"), F.max_by("ask", "k").alias("ask"),
+        F.max_by("spread", "k").alias("spread"))
+
+
+def window_means(windows: DataFrame) -> DataFrame:
+    return windows.select(*KEY, F.timestamp_micros("_end").alias("window_end"), "n_quotes", "spread_sum",
+                          exact_mean(F.col("spread_sum"), F.col("n_quotes")).alias("avg_spread"))
+
+
+def pane_board(panes: DataFrame, length_us: int, slide_us: int, bounded: bool = True) -> DataFrame:
+    """The board from the panes: per pair the newest non-empty window ending by the first
+    boundary after the newest quote (``bounded``), or the pair's newest window overall."""
+    newest = panes.groupBy(*KEY).agg(F.max("max_us").alias("_newest"))
+    last_end = floor_micros(F.col("_newest"), slide_us) + F.lit(length_us)
+    if bounded:
+        e = panes.agg((floor_micros(F.max("max_us"), slide_us) + F.lit(slide_us)).alias("_e"))
+        ends = newest.crossJoin(F.broadcast(e)).select(*KEY, F.least(F.col("_e"), last_end).alias("_end"))
+    else:
+        ends = newest.select(*KEY, last_end.alias("_end"))
+    inside = panes.join(ends, KEY).where((F.col("pane") >= F.col("_end") - F.lit(length_us))
+                                         & (F.col("pane") < F.col("_end")))
+    w = inside.groupBy(*KEY, "_end").agg(
+        F.sum("n_quotes").alias("n_quotes"), F.sum("spread_sum").cast("decimal(31,8)").alias("spread_sum"),
+        F.max_by("bid", "k").alias("bid"), F.max_by("ask", "k").alias("ask"),
+        F.max_by("spread", "k").alias("spread"))
+    return w.select(*KEY, F.timestamp_micros("_end").alias("window_end"), "bid", "ask", "spread",
+                    exact_mean(F.col("spread_sum"), F.col("n_quotes")).alias("avg_spread"), "n_quotes",
+                    below_average(F.col("spread"), F.col("spread_sum"), F.col("n_quotes")).alias("below_avg"))
+
+
+def pane_latest(panes: DataFrame) -> DataFrame:
+    """Each pair's latest quote, kept indefinitely."""
+    return panes.groupBy(*KEY).agg(
+        F.max_by("ts", "k").alias("ts"), F.max_by("seq", "k").alias("seq"), F.max_by("bid", "k").alias("bid"),
+        F.max_by("ask", "k").alias("ask"), F.max_by("spread", "k").alias("spread"))
+
+
+def pane_changes(panes: DataFrame, length_us: int, slide_us: int) -> DataFrame:
+    """Change flags of every window board against the pair's previous window."""
+    windows = pane_windows(panes, length_us, slide_us)
+    boards = windows.select(*KEY, F.timestamp_micros("_end").alias("window_end"), "bid", "ask",
+                            exact_mean(F.col("spread_sum"), F.col("n_quotes")).alias("avg_spread"))
+    return B.change_flags(boards)
+
+
+def merge_quote_snapshot(base: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Keep per pair the newer of the stored quote and the batch's latest quote."""
+    k = quote_order_key(F.col("ts"), F.col("seq"), F.col("partition"))
+    latest = batch.withColumn("k", k).groupBy(*KEY).agg(
+        F.max("k").alias("k"), F.max_by("ts", "k").alias("ts"), F.max_by("seq", "k").alias("seq"),
+        F.max_by("bid", "k").alias("bid"), F.max_by("ask", "k").alias("ask"),
+        F.max_by("spread", "k").alias("spread"))
+    if base is None:
+        return latest
+    both = base.unionByName(latest)
+    return both.groupBy(*KEY).agg(
+        F.max("k").alias("k"), F.max_by("ts", "k").alias("ts"), F.max_by("seq", "k").alias("seq"),
+        F.max_by("bid", "k").alias("bid"), F.max_by("ask", "k").alias("ask"),
+        F.max_by("spread", "k").alias("spread"))
+
+
+QUOTE_SNAPSHOT_SCHEMA = ("exchange string, pair string, k decimal(38,0), ts timestamp, seq bigint, "
+                         "bid decimal(20,8), ask decimal(20,8), spread decimal(21,8)")
+
+OUTPUTS = ("panes", "windows", "board", "latest", "changes", "quote_snapshot", "avg_snapshot")
+
+
+class PaneJob:
+    """The foreachBatch body: merge the batch into the panes and write every output version."""
+
+    def __init__(self, out_root: str, length: str = "15 seconds", slide: str = "5 seconds",
+                 outputs: tuple[str, ...] = OUTPUTS):
+        self.length_us, self.slide_us = window_params(length, slide)
+        self.tables = {name: VersionedTable(f"{out_root}/{name}") for name in OUTPUTS}
+        self.outputs = outputs
+
+    def _previous(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
+        table = self.tables[name]
+        version = table.latest(spark, before=batch_id)
+        return None if version is None else table.read(spark, version, QUOTE_SNAPSHOT_SCHEMA)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        panes_t = self.tables["panes"]
+        if panes_t.is_complete(spark, batch_id) and all(
+                self.tables[o].is_complete(spark, batch_id) for o in self.outputs):
+            return
+        previous = panes_t.latest(spark, before=batch_id)
+        base = None if previous is None else panes_t.read(spark, previous, PANE_SCHEMA)
+        merged = merge_panes(base, batch_panes(batch, self.slide_us))
+        panes_t.write(merged, batch_id)
+        panes = panes_t.read(spark, batch_id, PANE_SCHEMA)
+        derived = {
+            "windows": lambda: window_means(pane_windows(panes, self.length_us, self.slide_us)),
+            "board": lambda: pane_board(panes, self.length_us, self.slide_us),
+            "latest": lambda: pane_latest(panes),
+            "changes": lambda: pane_changes(panes, self.length_us, self.slide_us),
+            "avg_snapshot": lambda: pane_board(panes, self.length_us, self.slide_us, bounded=False)
+            .select(*KEY, "window_end", "n_quotes", "avg_spread"),
+            "quote_snapshot": lambda: merge_quote_snapshot(self._previous(spark, "quote_snapshot", batch_id),
+                                                           batch),
+        }
+        for name in self.outputs:
+            if name != "panes":
+                self.tables[name].write(derived[name](), batch_id)
+
+
+def start_pane_job(spark: SparkSession, source: str, out_root: str, trigger: dict | None = None,
+                   outputs: tuple[str, ...] = OUTPUTS, length: str = "15 seconds", slide: str = "5 seconds",
+                   quarantine: bool = False):
+    """Start the streaming spread job; ``trigger`` defaults to processing-time 5 seconds.
+
+    With ``quarantine=True`` a second query writes undecodable records with
+    their reason through a checkpointed file sink.
+    """
+    trigger = trigger or {"processingTime": "5 seconds"}
+    job = PaneJob(out_root, length, slide, outputs)
+    queries = [quote_stream(spark, source).writeStream.foreachBatch(job)
+               .option("checkpointLocation", f"{out_root}/_checkpoints/panes").trigger(**trigger).start()]
+    if quarantine:
+        from ticksmith.operators.archive import quarantine_rows
+        reader = spark.readStream.schema(MESSAGES).parquet(source).withWatermark("timestamp", "1 hour") \
+            .dropDuplicatesWithinWatermark(D.RECORD_ID)
+        bad = quarantine_rows(reader).drop("timestamp")
+        queries.append(bad.writeStream.format("parquet").option("path", f"{out_root}/quarantine")
+                       .option("checkpointLocation", f"{out_root}/_checkpoints/quarantine")
+                       .trigger(**trigger).start())
+    return queries, job
+
+
+def run_pane_job(spark: SparkSession, source: str, out_root: str, outputs: tuple[str, ...] = OUTPUTS,
+                 quarantine: bool = False) -> PaneJob:
+    """Process everything available now, then stop."""
+    queries, job = start_pane_job(spark, source, out_root, {"availableNow": True}, outputs, quarantine=quarantine)
+    for q in queries:
+        q.awaitTermination()
+    return job
