@@ -74,7 +74,8 @@ def rsi(bars: DataFrame, n: int = 14) -> DataFrame:
     staged = with_changes(bars)
     gain, loss = F.sum("gain_part").over(w), F.sum("loss_part").over(w)
     full = F.count("change").over(w) == n
-    value = F.when(full & ((gain + loss) != 0), (F.lit(100) * gain / (gain + loss)).cast("double"))
+    value = F.when(full & ((gain + loss) != 0),
+                   F.lit(100.0) * gain.cast("double") / (gain + loss).cast("double"))
     return staged.select(*SERIES, "ts", value.alias("rsi"))
 
 
@@ -143,7 +144,7 @@ def feature_table(bars: DataFrame) -> DataFrame:
     sd = F.when(full20, F.stddev_pop(F.col("close").cast("double")).over(w20))
     gain, loss = F.sum("gain_part").over(w14), F.sum("loss_part").over(w14)
     rsi14 = F.when((F.count("change").over(w14) == 14) & ((gain + loss) != 0),
-                   (F.lit(100) * gain / (gain + loss)).cast("double"))
+                   F.lit(100.0) * gain.cast("double") / (gain + loss).cast("double"))
     atr14 = F.when(F.count("true_range").over(w14) == 14, F.avg("true_range").over(w14).cast("double"))
     nxt = F.lead("close").over(w)
     out = staged.select(

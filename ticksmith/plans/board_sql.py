@@ -111,3 +111,26 @@ SELECT n.display_rank, n.display_name, n.exchange, n.pair, n.window_end, n.bid,
        n.n_quotes, n.below_avg, f.bid_changed, f.ask_changed, f.avg_changed
 FROM named n JOIN flags f USING (exchange, pair, window_end)
 """
+
+SLIDING_AVG_SPREAD = "WITH " + WINDOWS_CTE + """
+SELECT exchange, pair, window_end, n_quotes, spread_sum, """ + mean_expr("spread_sum", "n_quotes") + """ AS avg_spread
+FROM stats
+"""
+
+# Each pair's newest window overall: the last window holding its newest quote.
+AVG_SPREAD_UPSERT = "WITH " + WINDOWS_CTE + """
+SELECT exchange, pair, window_end, n_quotes, avg_spread FROM (
+    SELECT *, row_number() OVER (PARTITION BY exchange, pair ORDER BY window_end DESC) AS r FROM boards)
+WHERE r = 1
+"""
+
+SNAPSHOT_SCAN = "WITH " + WINDOWS_CTE + """,
+lq AS (SELECT exchange, pair, bid, ask, spread FROM (
+    SELECT *, row_number() OVER (PARTITION BY exchange, pair ORDER BY ts DESC, seq DESC, "partition" DESC) AS rn
+    FROM quotes) WHERE rn = 1),
+la AS (SELECT exchange, pair, avg_spread, window_end FROM (
+    SELECT *, row_number() OVER (PARTITION BY exchange, pair ORDER BY window_end DESC) AS r FROM boards)
+    WHERE r = 1)
+SELECT exchange, pair, lq.bid, lq.ask, lq.spread, la.avg_spread, la.window_end
+FROM lq FULL OUTER JOIN la USING (exchange, pair)
+"""

@@ -87,3 +87,12 @@ EPOCH_DATE_PARTS = "WITH " + RECORDS_CTE + """
 SELECT topic, "partition", "offset", ts, year(ts) AS year, month(ts) AS month, day(ts) AS day
 FROM fields WHERE time_ok AND ts IS NOT NULL
 """
+
+TOPIC_STREAM_SCAN = """
+SELECT topic, key, value, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp"
+FROM messages WHERE topic IN ('Kestrel_Spread', 'Corvid_Spread')
+"""
+
+TOPIC_REPLAY_SCAN = """
+SELECT topic, key, value, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp" FROM messages
+"""
