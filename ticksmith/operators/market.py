@@ -86,7 +86,8 @@ def cross_exchange_gap(quotes: DataFrame, instruments: DataFrame, max_age: str =
     matched = asof_latest(corvid, kestrel, ["base_asset"], "ts", "k_ts", ["seq", "partition"], ["k_mid"], bucket)
     fresh = matched.where(F.col("match").isNotNull()
                           & (micros(F.col("match.k_ts")) >= micros(F.col("ts")) - F.lit(max_age_us)))
-    gap = ((F.col("c_mid") - F.col("match.k_mid")) / F.col("match.k_mid") * F.lit(10000)).cast("double")
+    c_mid, k_mid = F.col("c_mid").cast("double"), F.col("match.k_mid").cast("double")
+    gap = (c_mid - k_mid) / k_mid * F.lit(10000.0)
     hourly = fresh.select("base_asset", floor_time(F.col("ts"), 3_600_000_000).alias("hour"), gap.alias("g"))
     return hourly.groupBy("base_asset", "hour").agg(
         F.count(F.lit(1)).alias("n_matched"), F.avg("g").alias("avg_gap_bp"), F.max(F.abs("g")).alias("max_abs_gap_bp"))
