@@ -105,6 +105,27 @@ def scalar_tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(SCALAR_TOKEN), 0)
 
 
+# JSON scalars plus the four bracket characters, for tracking nesting depth.
+STRUCTURE_TOKEN = SCALAR_TOKEN + r"|[\[\]{}]"
+
+
+def top_level_tokens(text: Column) -> Column:
+    """Texts of a JSON array's top-level elements as written: scalars as their
+    token, nested arrays and objects as null."""
+    tokens = F.regexp_extract_all(text, F.lit(STRUCTURE_TOKEN), 0)
+    start = F.struct(F.lit(0).alias("d"), F.array().cast("array<string>").alias("out"))
+
+    def step(acc: Column, t: Column) -> Column:
+        opens, closes, depth = t.isin("[", "{"), t.isin("]", "}"), acc["d"]
+        out = (F.when(opens & (depth == 1), F.array_append(acc["out"], F.lit(None).cast("string")))
+               .when(~opens & ~closes & (depth == 1), F.array_append(acc["out"], t))
+               .otherwise(acc["out"]))
+        return F.struct(F.when(opens, depth + 1).when(closes, depth - 1).otherwise(depth).alias("d"),
+                        out.alias("out"))
+
+    return F.aggregate(tokens, start, step, lambda acc: acc["out"])
+
+
 def element_texts(text: Column, array: Column) -> Column:
     """The elements of a parsed JSON array as texts.
 
@@ -113,13 +134,13 @@ def element_texts(text: Column, array: Column) -> Column:
     objects their compact JSON text.
     """
     flat = F.forall(array, lambda x: ~F.coalesce(kind(x).rlike("^(ARRAY|OBJECT)"), F.lit(False)))
-    tokens = scalar_tokens(text)
+    tokens = F.when(flat, scalar_tokens(text)).otherwise(top_level_tokens(text))
 
     def one(x: Column, i: Column) -> Column:
         k = kind(x)
         return (F.when(k == "STRING", F.try_variant_get(x, "$", "string"))
                 .when(k == "VOID", F.lit(None).cast("string"))
-                .when(k.rlike(NUMBER_KIND) & flat, F.get(tokens, i))
+                .when(k.rlike(NUMBER_KIND), F.get(tokens, i))
                 .when(k.rlike("^(ARRAY|OBJECT)"), F.to_json(x))
                 .otherwise(x.cast("string")))
 

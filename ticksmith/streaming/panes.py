@@ -188,7 +188,7 @@ class PaneJob:
 
 def start_pane_job(spark: SparkSession, source: str, out_root: str, trigger: dict | None = None,
                    outputs: tuple[str, ...] = OUTPUTS, length: str = "15 seconds", slide: str = "5 seconds",
-                   quarantine: bool = False):
+                   quarantine: bool = False, max_files_per_trigger: int | None = None):
     """Start the streaming spread job; ``trigger`` defaults to processing-time 5 seconds.
 
     With ``quarantine=True`` a second query writes undecodable records with
@@ -196,7 +196,7 @@ def start_pane_job(spark: SparkSession, source: str, out_root: str, trigger: dic
     """
     trigger = trigger or {"processingTime": "5 seconds"}
     job = PaneJob(out_root, length, slide, outputs)
-    queries = [quote_stream(spark, source).writeStream.foreachBatch(job)
+    queries = [quote_stream(spark, source, max_files_per_trigger=max_files_per_trigger).writeStream.foreachBatch(job)
                .option("checkpointLocation", f"{out_root}/_checkpoints/panes").trigger(**trigger).start()]
     if quarantine:
         from ticksmith.operators.archive import quarantine_rows
@@ -210,9 +210,11 @@ def start_pane_job(spark: SparkSession, source: str, out_root: str, trigger: dic
 
 
 def run_pane_job(spark: SparkSession, source: str, out_root: str, outputs: tuple[str, ...] = OUTPUTS,
-                 quarantine: bool = False) -> PaneJob:
+                 quarantine: bool = False, length: str = "15 seconds", slide: str = "5 seconds",
+                 max_files_per_trigger: int | None = None) -> PaneJob:
     """Process everything available now, then stop."""
-    queries, job = start_pane_job(spark, source, out_root, {"availableNow": True}, outputs, quarantine=quarantine)
+    queries, job = start_pane_job(spark, source, out_root, {"availableNow": True}, outputs, length, slide,
+                                  quarantine, max_files_per_trigger)
     for q in queries:
         q.awaitTermination()
     return job
