@@ -11,8 +11,9 @@ def once(df: DataFrame) -> DataFrame:
 
     Catalyst pushes filters below projections by inlining the projected
     expressions; for columns derived from one parsed payload that would repeat
-    the parse for every reference. A one-element generator is a boundary that
-    filters on its outputs cannot cross, so later filters read the computed
-    values instead of re-deriving them.
+    the parse for every reference. A one-row ``stack`` generator is a boundary
+    that filters on its outputs cannot cross, so later filters read the
+    computed values instead of re-deriving them.
     """
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
+    names = ", ".join(f"`{c}`" for c in df.columns)
+    return df.selectExpr(f"stack(1, {names}) AS ({names})")

@@ -2,8 +2,9 @@
 
 Every record is parsed once into a VARIANT array; all checks are column
 expressions, so decoding runs inside whole-stage code generation with no Python.
-Exact copies of a record (same topic, partition and offset) count once; the
-deduplication shuffles only the narrow decoded columns.
+Exact copies of a record (same topic, partition and offset) count once. Copies
+are identical rows, so ``distinct()`` on the narrow decoded columns removes them
+with a hash aggregate and partial aggregation before the shuffle.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ BAD_PRICE = "bad_price"
 
 def distinct_records(messages: DataFrame) -> DataFrame:
     """Messages with exact copies (same topic, partition, offset) counted once."""
-    return messages.dropDuplicates(RECORD_ID)
+    return messages.distinct()
 
 
 def not_depth(topic: Column) -> Column:
@@ -105,7 +106,7 @@ def quote_decode(messages: DataFrame, distinct: bool = True) -> DataFrame:
         "topic", "partition", F.col("offset").alias("seq"), "exchange",
         F.col("pair_value").alias("pair"), "ts", "bid", "ask",
     )
-    return quotes.dropDuplicates(QUOTE_ID) if distinct else quotes
+    return quotes.distinct() if distinct else quotes
 
 
 def with_spread(quotes: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def malformed_quarantine(messages: DataFrame) -> DataFrame:
     bad = parsed.where(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", J.repaired_utf8(F.col("text")).alias("value"), "reason",
     )
-    return bad.dropDuplicates(RECORD_ID)
+    return bad.distinct()
 
 
 def payload_parse(messages: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def payload_parse(messages: DataFrame) -> DataFrame:
         .withColumn("arr", J.json_array(F.col("text")))
     out = staged.select("topic", "partition", "offset",
                         J.element_texts(F.col("text"), F.col("arr")).alias("elements"))
-    return out.dropDuplicates(RECORD_ID)
+    return out.distinct()
 
 
 def topic_parts(messages: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ def topic_parts(messages: DataFrame) -> DataFrame:
 
 def topic_exclusion(messages: DataFrame) -> DataFrame:
     """Distinct records whose topic does not contain ``Depth`` (case-sensitive)."""
-    return messages.where(not_depth(F.col("topic"))).select(*RECORD_ID).dropDuplicates(RECORD_ID)
+    return messages.where(not_depth(F.col("topic"))).select(*RECORD_ID).distinct()
 
 
 def epoch_date_parts(messages: DataFrame) -> DataFrame:
@@ -161,7 +162,7 @@ def epoch_date_parts(messages: DataFrame) -> DataFrame:
     out = timed.select("topic", "partition", "offset", ts.alias("ts"),
                        F.year(day).alias("year"), F.month(day).alias("month"),
                        F.dayofmonth(day).alias("day"))
-    return out.dropDuplicates(RECORD_ID)
+    return out.distinct()
 
 
 def payload_encode(quotes: DataFrame) -> DataFrame:
@@ -196,7 +197,7 @@ def subscription_filter(messages: DataFrame, subscriptions: DataFrame) -> DataFr
     cond = ((F.col("_exchange") == F.col("_s_exchange")) & (F.col("_method") == F.col("_s_method"))
             & (F.col("pair") == F.col("_s_pair")) & F.col("_interval").eqNullSafe(F.col("_s_interval")))
     kept = records.join(F.broadcast(watch), cond, "left_semi")
-    return kept.select(*RECORD_ID, "pair").dropDuplicates(RECORD_ID)
+    return kept.select(*RECORD_ID, "pair").distinct()
 
 
 def replay_dedup(quotes: DataFrame) -> DataFrame:

@@ -47,11 +47,11 @@ def final_bars(candles: DataFrame) -> DataFrame:
 
 
 def distinct_books(books: DataFrame) -> DataFrame:
-    return books.dropDuplicates(["book_id"])
+    return books.distinct()
 
 
 def distinct_trades(trades: DataFrame) -> DataFrame:
-    return trades.dropDuplicates(["trade_id"])
+    return trades.distinct()
 
 
 def top_levels(side: Column, n: int, descending: bool) -> Column:

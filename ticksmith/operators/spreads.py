@@ -124,7 +124,8 @@ def newest_windows(quotes: DataFrame, bounds: DataFrame, length_us: int, slide_u
     tail = timed.join(ends, KEY).where(
         (F.col("_us") >= F.col("_end") - F.lit(length_us)) & (F.col("_us") < F.col("_end")))
     if distinct_on:
-        tail = tail.dropDuplicates(distinct_on)
+        cols = dict.fromkeys([*KEY, "_end", "_us", *distinct_on, "ts", "seq", "partition", "bid", "ask", "spread"])
+        tail = tail.select(*cols).distinct()
     k = quote_order_key(F.col("ts"), F.col("seq"), F.col("partition"))
     return tail.withColumn("_k", k).groupBy(*KEY, "_end").agg(
         F.count(F.lit(1)).alias("n_quotes"), F.sum("spread").alias("spread_sum"),
