@@ -20,6 +20,7 @@ from ticksmith.operators.common import once
 
 RECORD_ID = ["topic", "partition", "offset"]
 QUOTE_ID = ["topic", "partition", "seq"]
+QUOTE_FIELDS = ["topic", "partition", "offset", "exchange", "pair_value", "ts", "bid", "ask"]
 
 # Quarantine reasons, in the order the checks apply.
 BAD_TOPIC = "bad_topic"
@@ -39,14 +40,36 @@ def not_depth(topic: Column) -> Column:
     return ~F.coalesce(topic.contains("Depth"), F.lit(False))
 
 
-def parse_records(messages: DataFrame) -> DataFrame:
+_WS = r"[ \t\n\r]*"
+_PLAIN_STRING = r'"([^"\\\x00-\x1f]*)"'
+# A spread record in its plain shape: [number, "decimal", "decimal", "text"(, "text")].
+# Such a value is valid JSON whose typed fields can be read off the text itself.
+PLAIN_SPREAD = ("^" + _WS + r"\[" + _WS + r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?)" + _WS + "," + _WS
+                + r'"(-?[0-9]+(?:\.[0-9]+)?)"' + _WS + "," + _WS + r'"(-?[0-9]+(?:\.[0-9]+)?)"' + _WS + ","
+                + _WS + _PLAIN_STRING + "(?:" + _WS + "," + _WS + r'"[^"\\\x00-\x1f]*"' + ")?" + _WS + r"\]"
+                + _WS + "$")
+
+
+# Tokens of a value in the plain spread shape: its number, then its quoted strings.
+PLAIN_TOKEN = r'"[^"]*"|-?[0-9]+(?:\.[0-9]+)?'
+
+
+def _unquote(token: Column) -> Column:
+    return token.substr(F.lit(2), F.length(token) - F.lit(2))
+
+
+def parse_records(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add the parsed fields of each record.
 
     Adds ``n_parts``, ``topic_ok``, ``exchange``, ``method``, ``interval_min``,
-    ``text`` (UTF-8), ``arr`` (the JSON array or null), ``ts_us``, ``ts``,
-    ``pair_value``, ``bid``, ``ask`` and ``reason`` (null when the record passes).
+    ``text`` (UTF-8), ``is_array``, ``ts_us``, ``ts``, ``t_seconds``,
+    ``pair_value``, ``bid``, ``ask`` and ``reason`` (null when the record
+    passes). Values in the plain spread shape are read with one regular
+    expression; every other value is parsed as JSON into a VARIANT array.
+    ``keep`` limits the output to those columns plus ``reason``.
     """
     fields = TP.topic_fields(F.col("topic"))
+    text = J.utf8_text(F.col("value"))
     staged = messages.select(
         "*",
         fields["n_parts"].alias("n_parts"),
@@ -54,38 +77,55 @@ def parse_records(messages: DataFrame) -> DataFrame:
         fields["exchange"].alias("exchange"),
         fields["method"].alias("method"),
         fields["interval_min"].alias("interval_min"),
-        J.utf8_text(F.col("value")).alias("text"),
-    ).withColumn("arr", J.json_array(F.col("text")))
+        text.alias("text"),
+    ).withColumn("plain", F.coalesce(J.is_valid_utf8(F.col("text")) & F.col("text").rlike(PLAIN_SPREAD),
+                                     F.lit(False)))
+    staged = staged.withColumn("arr", F.when(~F.col("plain"), J.json_array(F.col("text")))) \
+        .withColumn("_tok", F.when(F.col("plain"), F.regexp_extract_all(F.col("text"), F.lit(PLAIN_TOKEN), 0)))
 
     elements = staged.select(
         "*", *[F.get(F.col("arr"), i).alias(f"_e{i}") for i in range(4)],
     ).select("*", *[J.kind(F.col(f"_e{i}")).alias(f"_k{i}") for i in range(4)])
-    e0, e1, e2, e3 = (F.col(f"_e{i}") for i in range(4))
-    k0, k1, k2, k3 = (F.col(f"_k{i}") for i in range(4))
+    e0, e1, e2 = (F.col(f"_e{i}") for i in range(3))
+    k0, k1, k2 = (F.col(f"_k{i}") for i in range(3))
     texts = elements.select(
         "*", *[F.when(F.col(f"_k{i}") == "STRING", F.try_variant_get(F.col(f"_e{i}"), "$", "string"))
                .alias(f"_s{i}") for i in (1, 2, 3)])
-    pair_text = F.regexp_replace(F.col("_s3"), r"^\s+|\s+$", "")
-    time_ok = J.kind_is_number(k0)
-    seconds = F.when(time_ok, F.try_variant_get(e0, "$", "decimal(38,6)"))
+    plain = F.col("plain")
+
+    def token(i: int) -> Column:
+        t = F.get(F.col("_tok"), i)
+        return t if i == 0 else _unquote(t)
+
+    pair_raw = F.when(plain, token(3)).otherwise(F.col("_s3"))
+    pair_text = F.regexp_replace(pair_raw, r"^\s+|\s+$", "")
+    time_ok = plain | J.kind_is_number(k0)
+    seconds = F.when(plain, token(0).try_cast("decimal(38,6)")).when(
+        J.kind_is_number(k0), F.try_variant_get(e0, "$", "decimal(38,6)"))
     parsed = texts.select(
-        *messages.columns, "n_parts", "topic_ok", "exchange", "method", "interval_min", "text", "arr",
+        *messages.columns, "n_parts", "topic_ok", "exchange", "method", "interval_min", "text",
+        (plain | F.col("arr").isNotNull()).alias("is_array"),
         time_ok.alias("time_ok"),
         (seconds * F.lit(1_000_000)).try_cast("bigint").alias("ts_us"),
         seconds.alias("t_seconds"),
         F.when(pair_text != "", pair_text).alias("pair_value"),
-        J.kind_decimal(k1, F.col("_s1"), e1, "decimal(20,8)").alias("bid"),
-        J.kind_decimal(k2, F.col("_s2"), e2, "decimal(20,8)").alias("ask"),
+        F.when(plain, token(1).try_cast("decimal(20,8)"))
+        .otherwise(J.kind_decimal(k1, F.col("_s1"), e1, "decimal(20,8)")).alias("bid"),
+        F.when(plain, token(2).try_cast("decimal(20,8)"))
+        .otherwise(J.kind_decimal(k2, F.col("_s2"), e2, "decimal(20,8)")).alias("ask"),
     )
     spread_method = F.coalesce(F.col("method") == "Spread", F.lit(False))
     reason = (
         F.when(~F.col("topic_ok"), F.lit(BAD_TOPIC))
-        .when(F.col("arr").isNull(), F.lit(NOT_AN_ARRAY))
+        .when(~F.col("is_array"), F.lit(NOT_AN_ARRAY))
         .when(~F.col("time_ok") | F.col("ts_us").isNull(), F.lit(BAD_TIME))
         .when(spread_method & F.col("pair_value").isNull(), F.lit(MISSING_PAIR))
         .when(spread_method & (F.col("bid").isNull() | F.col("ask").isNull()), F.lit(BAD_PRICE))
     )
-    return once(parsed.withColumn("ts", F.timestamp_micros(F.col("ts_us"))).withColumn("reason", reason))
+    out = parsed.withColumn("ts", F.timestamp_micros(F.col("ts_us"))).withColumn("reason", reason)
+    if keep is not None:
+        out = out.select(*dict.fromkeys([*keep, "reason"]))
+    return once(out)
 
 
 def spread_records(messages: DataFrame) -> DataFrame:
@@ -101,7 +141,7 @@ def quote_decode(messages: DataFrame, distinct: bool = True) -> DataFrame:
     With ``distinct=False`` exact copies are kept, for callers that remove them
     later on fewer rows (``QUOTE_ID`` names the record).
     """
-    parsed = parse_records(spread_records(messages)).where(F.col("reason").isNull())
+    parsed = parse_records(spread_records(messages), keep=QUOTE_FIELDS).where(F.col("reason").isNull())
     quotes = parsed.select(
         "topic", "partition", F.col("offset").alias("seq"), "exchange",
         F.col("pair_value").alias("pair"), "ts", "bid", "ask",
@@ -120,7 +160,7 @@ def quote_spread(messages: DataFrame, distinct: bool = True) -> DataFrame:
 
 def malformed_quarantine(messages: DataFrame) -> DataFrame:
     """Distinct non-depth records failing a check, each with its first failing reason."""
-    parsed = parse_records(messages.where(not_depth(F.col("topic"))))
+    parsed = parse_records(messages.where(not_depth(F.col("topic"))), keep=[*RECORD_ID, "text"])
     bad = parsed.where(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", J.repaired_utf8(F.col("text")).alias("value"), "reason",
     )

@@ -8,6 +8,8 @@ hot pair never lands in a single task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,25 +102,32 @@ def default_as_of(quotes: DataFrame, slide: str | int) -> DataFrame:
                          .alias("as_of"))
 
 
-def newest_windows(quotes: DataFrame, bounds: DataFrame, length_us: int, slide_us: int,
-                   distinct_on: list[str] | None = None) -> DataFrame:
-    """Per key, the newest non-empty window ending at or before its bound ``_e`` (epoch micros).
+def newest_windows(quotes: DataFrame, bounds: DataFrame | None, length_us: int, slide_us: int,
+                   distinct_on: list[str] | None = None, before_us: int | None = None) -> DataFrame:
+    """Per key, the newest non-empty window ending at or before its bound (epoch micros).
 
-    ``bounds`` holds either one global row (``_e``) or one row per key
-    (exchange, pair, ``_e``). The newest quote time below the bound fixes the
-    window ``_end = min(floor(_e), last window end holding that quote)``; only
+    ``bounds`` holds one row per key (exchange, pair, ``_e``); with ``bounds``
+    None the bound is global: ``before_us`` when given, else the first slide
+    boundary after the newest quote, derived from the per-key maxima. The
+    newest quote time below the bound fixes each key's window
+    ``_end = min(floor(bound), last window end holding that quote)``; only
     quotes inside that window are then deduplicated and aggregated, so the
     whole history is never shuffled. Returns KEY, ``_end``, n_quotes,
     spread_sum and the latest bid, ask and spread by (ts, seq, partition).
     """
     timed = quotes.withColumn("_us", micros(F.col("ts")))
-    per_key = "pair" in bounds.columns
-    bounds = bounds.withColumn("_e", floor_micros(F.col("_e"), slide_us))
-    if per_key:
+    if bounds is not None:
+        bounds = bounds.withColumn("_e", floor_micros(F.col("_e"), slide_us))
         below = timed.join(bounds, KEY).where(F.col("_us") < F.col("_e"))
+        newest = below.groupBy(*KEY).agg(F.max("_us").alias("_newest"), F.max("_e").alias("_e"))
     else:
-        below = timed.crossJoin(F.broadcast(bounds)).where(F.col("_us") < F.col("_e"))
-    newest = below.groupBy(*KEY).agg(F.max("_us").alias("_newest"), F.max("_e").alias("_e"))
+        scoped = timed if before_us is None else timed.where(F.col("_us") < F.lit(before_us))
+        newest = scoped.groupBy(*KEY).agg(F.max("_us").alias("_newest"))
+        if before_us is None:
+            edge = newest.agg((floor_micros(F.max("_newest"), slide_us) + F.lit(slide_us)).alias("_e"))
+        else:
+            edge = newest.sparkSession.range(1).select(F.lit(before_us).cast("bigint").alias("_e"))
+        newest = newest.crossJoin(F.broadcast(edge))
     ends = newest.select(*KEY, F.least(F.col("_e"), floor_micros(F.col("_newest"), slide_us)
                                        + F.lit(length_us)).alias("_end"))
     tail = timed.join(ends, KEY).where(
@@ -134,12 +143,15 @@ def newest_windows(quotes: DataFrame, bounds: DataFrame, length_us: int, slide_u
     )
 
 
-def board_bound(quotes: DataFrame, slide_us: int, as_of=None) -> DataFrame:
-    """The one-row bound of the board: ``as_of`` or the first boundary after the newest quote."""
+def board_bound_us(slide_us: int, as_of=None) -> int | None:
+    """The board's bound in epoch micros: the last slide boundary at or before ``as_of``."""
     if as_of is None:
-        newest = quotes.agg(F.max(micros(F.col("ts"))).alias("_max"))
-        return newest.select((floor_micros(F.col("_max"), slide_us) + F.lit(slide_us)).alias("_e"))
-    return quotes.sparkSession.range(1).select(micros(F.lit(as_of).cast("timestamp")).alias("_e"))
+        return None
+    t = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=dt.timezone.utc)
+    us = int(round(t.timestamp() * 1_000_000))
+    return us - us % slide_us
 
 
 def board_columns(windows: DataFrame) -> DataFrame:
@@ -160,5 +172,5 @@ def spread_board(quotes: DataFrame, length: str | int = "15 seconds", slide: str
     then removed only inside the board windows.
     """
     length_us, slide_us = window_params(length, slide)
-    windows = newest_windows(quotes, board_bound(quotes, slide_us, as_of), length_us, slide_us, distinct_on)
+    windows = newest_windows(quotes, None, length_us, slide_us, distinct_on, board_bound_us(slide_us, as_of))
     return board_columns(windows)

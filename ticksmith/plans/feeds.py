@@ -118,9 +118,9 @@ def quote_feed_ingest(spark: SparkSession, root: str, out_dir: str | None = None
     """
     out_dir = out_dir or fresh_dir(spark, "quote-feed")
     quote_feed_rejects(spark, root).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    order = ["topic", "record_key", "ts", "source_id", "source_pos"]
     records = quote_feed_records(spark, root)
-    records.repartition("topic", "record_key").sortWithinPartitions("topic", "record_key", "ts", "source_id",
-                                                                    "source_pos") \
+    records.repartitionByRange(*order).sortWithinPartitions(*order) \
         .write.mode("overwrite").partitionBy("topic").parquet(f"{out_dir}/records")
     back = spark.read.parquet(f"{out_dir}/records")
     return back.select("source", "source_id", "source_pos", "topic", "record_key", "value", "exchange", "pair",
@@ -130,15 +130,17 @@ def quote_feed_ingest(spark: SparkSession, root: str, out_dir: str | None = None
 def keyed_topic_sink(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Publish quote records keyed by pair under their topic and read them back as bytes.
 
-    Each (topic, key) lands in one file in (ts, source_id, source_pos) order,
-    so reading a key back gives its records in quote order.
+    Records are range-partitioned on (topic, key, ts, source_id, source_pos)
+    and sorted within each file, so the files of a topic, in name order, hold
+    every key's records in quote order; a busy key spans several consecutive
+    files instead of one oversized task.
     """
     out_dir = out_dir or fresh_dir(spark, "topic-sink")
     records = quote_feed_records(spark, root)
     sink = records.select("topic", F.col("record_key").cast("binary").alias("key"),
                           F.col("value").cast("binary").alias("value"), "ts", "source_id", "source_pos")
-    sink.repartition("topic", "key").sortWithinPartitions("topic", "key", "ts", "source_id", "source_pos") \
-        .drop("ts", "source_id", "source_pos") \
+    order = ["topic", "key", "ts", "source_id", "source_pos"]
+    sink.repartitionByRange(*order).sortWithinPartitions(*order).drop("ts", "source_id", "source_pos") \
         .write.mode("overwrite").partitionBy("topic").parquet(out_dir)
     return spark.read.parquet(out_dir).select("topic", "key", "value")
 
