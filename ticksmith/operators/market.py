@@ -77,13 +77,14 @@ def usd_quotes(quotes: DataFrame, instruments: DataFrame, exchanges: list[str])
 
 
 def cross_exchange_gap(quotes: DataFrame, instruments: DataFrame, max_age: str = "60 seconds",
-                       bucket: str = "1 hour") -> DataFrame:
+                       bucket: str = "1 minute") -> DataFrame:
     """Hourly gap in basis points between Corvid mids and the prevailing Kestrel mid of the asset."""
     max_age_us = parse_duration_us(max_age)
     corvid = usd_quotes(quotes, instruments, ["Corvid"]).select("base_asset", "ts", F.col("mid").alias("c_mid"))
     kestrel = usd_quotes(quotes, instruments, ["Kestrel"]).select(
         "base_asset", F.col("ts").alias("k_ts"), "seq", "partition", F.col("mid").alias("k_mid"))
-    matched = asof_latest(corvid, kestrel, ["base_asset"], "ts", "k_ts", ["seq", "partition"], ["k_mid"], bucket)
+    key = quote_order_key(F.col("k_ts"), F.col("seq"), F.col("partition"))
+    matched = asof_latest(corvid, kestrel, ["base_asset"], "ts", "k_ts", key, ["k_mid"], bucket)
     fresh = matched.where(F.col("match").isNotNull()
                           & (micros(F.col("match.k_ts")) >= micros(F.col("ts")) - F.lit(max_age_us)))
     c_mid, k_mid = F.col("c_mid").cast("double"), F.col("match.k_mid").cast("double")
@@ -93,7 +94,8 @@ def cross_exchange_gap(quotes: DataFrame, instruments: DataFrame, max_age: str =
         F.count(F.lit(1)).alias("n_matched"), F.avg("g").alias("avg_gap_bp"), F.max(F.abs("g")).alias("max_abs_gap_bp"))
 
 
-def event_quote_asof(news: DataFrame, quotes: DataFrame, instruments: DataFrame, bucket: str = "1 hour") -> DataFrame:
+def event_quote_asof(news: DataFrame, quotes: DataFrame, instruments: DataFrame,
+                     bucket: str = "1 minute") -> DataFrame:
     """For each news item, mentioned asset and USD instrument: the latest quote at or before publication."""
     assets = news.select("news_id", "published_at", F.explode("assets").alias("raw"))
     assets = assets.select("news_id", "published_at", F.upper(F.trim(F.col("raw"))).alias("asset")) \
@@ -102,12 +104,13 @@ def event_quote_asof(news: DataFrame, quotes: DataFrame, instruments: DataFrame,
         .dropDuplicates(KEY)
     left = assets.join(inst, "asset")
     right = quotes.select(*KEY, F.col("ts").alias("quote_ts"), "seq", "partition", "bid", "ask")
-    matched = asof_latest(left, right, KEY, "published_at", "quote_ts", ["seq", "partition"], ["bid", "ask"], bucket)
+    key = quote_order_key(F.col("quote_ts"), F.col("seq"), F.col("partition"))
+    matched = asof_latest(left, right, KEY, "published_at", "quote_ts", key, ["bid", "ask"], bucket)
     return matched.select("news_id", "asset", *KEY, "published_at", F.col("match.quote_ts").alias("quote_ts"),
                           F.col("match.bid").alias("bid"), F.col("match.ask").alias("ask"))
 
 
-def late_quote_count(records: DataFrame, delay: str = "10 seconds", bucket: str = "1 minute") -> DataFrame:
+def late_quote_count(records: DataFrame, delay: str = "10 seconds", bucket: str = "10 seconds") -> DataFrame:
     """Per pair: quotes, quotes an event-time watermark of ``delay`` would call late, and the worst lateness.
 
     Arrival order is (timestamp, topic, partition, offset). The running maximum
