@@ -1,9 +1,12 @@
 """One-minute OHLCV bars from the trade stream, exact however late a trade arrives.
 
-Bars are kept as partial aggregates in a versioned table: counts and volumes
-add, extremes take max and min, and open and close take the first and last
-trade by (ts, seq). Each micro-batch merges its own bars into the previous
-version, so a trade received hours late still lands in its own bar.
+A streaming aggregation keyed by (exchange, pair, bar start) keeps each bar's
+partial aggregates in Spark's checkpointed state store: counts and volumes add,
+extremes take max and min, open and close take the first and last trade by
+(ts, seq). In update mode each micro-batch emits only the bars it changed,
+which are appended to an update log (idempotent per batch id); the final bars
+are the log compacted to the newest row per bar. A trade received hours late
+still lands in its own bar.
 """
 
 from __future__ import annotations
@@ -14,12 +17,11 @@ from pyspark.sql import functions as F
 from ticksmith.functions.time import floor_time
 from ticksmith.operators.history import bar_order_key
 from ticksmith.schemas import TRADES
-from ticksmith.streaming.state import VersionedTable
+from ticksmith.streaming.state import UpdateLog
 
 KEY = ["exchange", "pair", "ts"]
-BAR_SCHEMA = ("exchange string, pair string, ts timestamp, open_k decimal(38,0), open decimal(20,8), "
-              "close_k decimal(38,0), close decimal(20,8), high decimal(20,8), low decimal(20,8), "
-              "volume decimal(30,8), n_trades bigint")
+BAR_SCHEMA = ("exchange string, pair string, ts timestamp, open decimal(20,8), high decimal(20,8), "
+              "low decimal(20,8), close decimal(20,8), volume decimal(30,8), n_trades bigint")
 
 
 def trade_stream(spark: SparkSession, source: str, delay: str = "6 hours") -> DataFrame:
@@ -28,49 +30,40 @@ def trade_stream(spark: SparkSession, source: str, delay: str = "6 hours") -> Da
     return stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["trade_id"])
 
 
-def batch_bars(trades: DataFrame, period_us: int) -> DataFrame:
+def bar_aggregates(trades: DataFrame, period_us: int) -> DataFrame:
     k = bar_order_key(F.col("ts"), F.col("seq"))
     staged = trades.withColumn("_k", k).withColumn("_bar", floor_time(F.col("ts"), period_us))
     return staged.groupBy("exchange", "pair", F.col("_bar").alias("ts")).agg(
-        F.min("_k").alias("open_k"), F.min_by("price", "_k").alias("open"),
-        F.max("_k").alias("close_k"), F.max_by("price", "_k").alias("close"),
-        F.max("price").alias("high"), F.min("price").alias("low"),
-        F.sum("size").cast("decimal(30,8)").alias("volume"), F.count(F.lit(1)).alias("n_trades"))
+        F.min_by("price", "_k").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", "_k").alias("close"), F.sum("size").cast("decimal(30,8)").alias("volume"),
+        F.count(F.lit(1)).alias("n_trades"))
 
 
-def merge_bars(base: DataFrame | None, delta: DataFrame) -> DataFrame:
-    if base is None:
-        return delta
-    both = base.unionByName(delta)
-    return both.groupBy(*KEY).agg(
-        F.min("open_k").alias("open_k"), F.min_by("open", "open_k").alias("open"),
-        F.max("close_k").alias("close_k"), F.max_by("close", "close_k").alias("close"),
-        F.max("high").alias("high"), F.min("low").alias("low"),
-        F.sum("volume").cast("decimal(30,8)").alias("volume"), F.sum("n_trades").alias("n_trades"))
+class BarJob:
+    """The foreachBatch body: append the bars changed by the batch to the log."""
 
+    def __init__(self, out_root: str):
+        self.log = UpdateLog(f"{out_root}/bar_log", KEY)
 
-class BarJob:
-    def __init__(self, out_root: str, period_minutes: int = 1):
-        self.table = VersionedTable(f"{out_root}/bars")
-        self.period_us = period_minutes * 60_000_000
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if self.table.is_complete(spark, batch_id):
-            return
-        previous = self.table.latest(spark, before=batch_id)
-        base = None if previous is None else self.table.read(spark, previous, BAR_SCHEMA)
-        self.table.write(merge_bars(base, batch_bars(batch, self.period_us)), batch_id)
+    def __call__(self, updated: DataFrame, batch_id: int) -> None:
+        self.log.append(updated.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        bars = self.table.read(spark, schema=BAR_SCHEMA)
+        bars = self.log.read(spark, BAR_SCHEMA)
         return bars.select("exchange", "pair", "ts", "open", "high", "low", "close", "volume", "n_trades")
 
 
-def run_bar_job(spark: SparkSession, source: str, out_root: str, trigger: dict | None = None) -> BarJob:
+def start_bar_job(spark: SparkSession, source: str, out_root: str, trigger: dict | None = None,
+                  period_minutes: int = 1):
     job = BarJob(out_root)
-    q = (trade_stream(spark, source).writeStream.foreachBatch(job)
-         .option("checkpointLocation", f"{out_root}/_checkpoints/bars")
-         .trigger(**(trigger or {"availableNow": True})).start())
-    q.awaitTermination()
+    bars = bar_aggregates(trade_stream(spark, source), period_minutes * 60_000_000)
+    query = (bars.writeStream.outputMode("update").foreachBatch(job)
+             .option("checkpointLocation", f"{out_root}/_checkpoints/bars")
+             .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
+    return query, job
+
+
+def run_bar_job(spark: SparkSession, source: str, out_root: str) -> BarJob:
+    query, job = start_bar_job(spark, source, out_root, {"availableNow": True})
+    query.awaitTermination()
     return job

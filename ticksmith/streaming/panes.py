@@ -1,31 +1,38 @@
-"""Streaming spread statistics kept as pane aggregates in a versioned table.
+"""Streaming spread statistics kept as pane aggregates.
 
 A pane is one slide interval of one pair. Every window is the union of
 ``length / slide`` consecutive panes, so per-pane partial aggregates (count,
-exact spread sum, latest quote, newest time) are the only state needed:
-they merge additively, so a quote counts however late it arrives, and a
-window's statistics are a sum over its panes. Each micro-batch adds its panes
-to the previous version and writes a new version together with the derived
-outputs, so every output of a batch commits at once and a replayed batch
-changes nothing.
+exact spread sum, latest quote, newest time) are the only state needed. Spark's
+checkpointed state store keeps them (a streaming aggregation in update mode),
+so every quote counts however late it arrives and a restart resumes without
+double counting. Each micro-batch then:
+
+* appends its updated panes to a pane log (idempotent per batch id);
+* rewrites a small per-pair table of the newest panes, from which the board,
+  the latest quotes and the snapshot columns follow, all committed under the
+  batch's id.
+
+Window statistics and change flags over the whole history are read from the
+compacted pane log. Per-batch work is proportional to the batch and the number
+of pairs, never to the history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticksmith.functions.time import floor_micros, micros
 from ticksmith.operators import board as B
 from ticksmith.operators import decode as D
-from ticksmith.operators.sequence import changed, with_previous
 from ticksmith.operators.spreads import KEY, below_average, exact_mean, quote_order_key, window_params
 from ticksmith.schemas import MESSAGES
-from ticksmith.streaming.state import VersionedTable
+from ticksmith.streaming.state import UpdateLog, VersionedTable
 
 PANE_SCHEMA = ("exchange string, pair string, pane bigint, n_quotes bigint, spread_sum decimal(31,8), "
                "k decimal(38,0), ts timestamp, seq bigint, bid decimal(20,8), ask decimal(20,8), "
                "spread decimal(21,8), max_us bigint")
+PANE_KEY = [*KEY, "pane"]
 
 
 def quote_stream(spark: SparkSession, source: str, delay: str = "1 hour",
@@ -40,38 +47,17 @@ def quote_stream(spark: SparkSession, source: str, delay: str = "1 hour",
     return D.with_spread(D.quote_decode(records, distinct=False))
 
 
-def batch_panes(quotes: DataFrame, slide_us: int) -> DataFrame:
-    """Pane partial aggregates of one batch of quotes."""
+def pane_aggregates(quotes: DataFrame, slide_us: int) -> DataFrame:
+    """Pane aggregates of a (streaming or batch) quote table."""
     k = quote_order_key(F.col("ts"), F.col("seq"), F.col("partition"))
     staged = quotes.withColumn("_k", k).withColumn("_us", micros(F.col("ts")))
     return staged.groupBy(*KEY, floor_micros(F.col("_us"), slide_us).alias("pane")).agg(
-        F.count(F.lit(1)).alias("n_quotes"), F.sum("spread").alias("spread_sum"), F.max("_k").alias("k"),
-        F.max_by("ts", "_k").alias("ts"), F.max_by("seq", "_k").alias("seq"),
+        F.count(F.lit(1)).alias("n_quotes"), F.sum("spread").cast("decimal(31,8)").alias("spread_sum"),
+        F.max("_k").alias("k"), F.max_by("ts", "_k").alias("ts"), F.max_by("seq", "_k").alias("seq"),
         F.max_by("bid", "_k").alias("bid"), F.max_by("ask", "_k").alias("ask"),
         F.max_by("spread", "_k").alias("spread"), F.max("_us").alias("max_us"))
 
 
-def merge_panes(base: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """Add a batch's panes to the stored panes: counts and sums add, the later quote wins."""
-    if base is None:
-        return delta.select(*[c.split(" ")[0] for c in PANE_SCHEMA.split(", ")])
-    a, b = base.alias("a"), delta.alias("b")
-    j = a.join(b, [*KEY, "pane"], "full_outer")
-    newer = F.coalesce(F.col("b.k") > F.col("a.k"), F.col("a.k").isNull())
-
-    def pick(c: str) -> Column:
-        return F.when(newer, F.col(f"b.{c}")).otherwise(F.col(f"a.{c}")).alias(c)
-
-    return j.select(
-        *KEY, "pane",
-        (F.coalesce(F.col("a.n_quotes"), F.lit(0)) + F.coalesce(F.col("b.n_quotes"), F.lit(0))).alias("n_quotes"),
-        (F.coalesce(F.col("a.spread_sum"), F.lit(0)) + F.coalesce(F.col("b.spread_sum"), F.lit(0)))
-        .cast("decimal(31,8)").alias("spread_sum"),
-        F.greatest(F.col("a.k"), F.col("b.k")).alias("k"),
-        pick("ts"), pick("seq"), pick("bid"), pick("ask"), pick("spread"),
-        F.greatest(F.col("a.max_us"), F.col("b.max_us")).alias("max_us"))
-
-
 def pane_windows(panes: DataFrame, length_us: int, slide_us: int) -> DataFrame:
     """Every non-empty window from the panes: count, exact sum and latest quote."""
     n = length_us // slide_us
@@ -94,7 +80,7 @@ def pane_board(panes: DataFrame, length_us: int, slide_us: int, bounded: bool =
     newest = panes.groupBy(*KEY).agg(F.max("max_us").alias("_newest"))
     last_end = floor_micros(F.col("_newest"), slide_us) + F.lit(length_us)
     if bounded:
-        e = panes.agg((floor_micros(F.max("max_us"), slide_us) + F.lit(slide_us)).alias("_e"))
+        e = newest.agg((floor_micros(F.max("_newest"), slide_us) + F.lit(slide_us)).alias("_e"))
         ends = newest.crossJoin(F.broadcast(e)).select(*KEY, F.least(F.col("_e"), last_end).alias("_end"))
     else:
         ends = newest.select(*KEY, last_end.alias("_end"))
@@ -124,66 +110,65 @@ def pane_changes(panes: DataFrame, length_us: int, slide_us: int) -> DataFrame:
     return B.change_flags(boards)
 
 
-def merge_quote_snapshot(base: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Keep per pair the newer of the stored quote and the batch's latest quote."""
-    k = quote_order_key(F.col("ts"), F.col("seq"), F.col("partition"))
-    latest = batch.withColumn("k", k).groupBy(*KEY).agg(
-        F.max("k").alias("k"), F.max_by("ts", "k").alias("ts"), F.max_by("seq", "k").alias("seq"),
-        F.max_by("bid", "k").alias("bid"), F.max_by("ask", "k").alias("ask"),
-        F.max_by("spread", "k").alias("spread"))
-    if base is None:
-        return latest
-    both = base.unionByName(latest)
-    return both.groupBy(*KEY).agg(
-        F.max("k").alias("k"), F.max_by("ts", "k").alias("ts"), F.max_by("seq", "k").alias("seq"),
-        F.max_by("bid", "k").alias("bid"), F.max_by("ask", "k").alias("ask"),
-        F.max_by("spread", "k").alias("spread"))
+def newest_panes(previous: DataFrame | None, updated: DataFrame, keep: int) -> DataFrame:
+    """Each pair's ``keep`` newest panes after applying a batch of updated panes.
 
+    Updated panes carry their full current aggregates, so they replace stored
+    copies of the same pane. One row per pair and pane: a small table.
+    """
+    rows = updated.withColumn("_new", F.lit(1))
+    if previous is not None:
+        rows = previous.withColumn("_new", F.lit(0)).unionByName(rows)
+    current = rows.withColumn("_r", F.row_number().over(
+        Window.partitionBy(*PANE_KEY).orderBy(F.col("_new").desc()))).where(F.col("_r") == 1)
+    ranked = current.withColumn("_p", F.row_number().over(Window.partitionBy(*KEY).orderBy(F.col("pane").desc())))
+    return ranked.where(F.col("_p") <= keep).drop("_new", "_r", "_p")
 
-QUOTE_SNAPSHOT_SCHEMA = ("exchange string, pair string, k decimal(38,0), ts timestamp, seq bigint, "
-                         "bid decimal(20,8), ask decimal(20,8), spread decimal(21,8)")
 
-OUTPUTS = ("panes", "windows", "board", "latest", "changes", "quote_snapshot", "avg_snapshot")
+OUTPUTS = ("board", "latest", "quote_snapshot", "avg_snapshot")
 
 
 class PaneJob:
-    """The foreachBatch body: merge the batch into the panes and write every output version."""
+    """The foreachBatch body: log the updated panes, then rewrite the per-pair outputs."""
 
     def __init__(self, out_root: str, length: str = "15 seconds", slide: str = "5 seconds",
                  outputs: tuple[str, ...] = OUTPUTS):
         self.length_us, self.slide_us = window_params(length, slide)
+        self.log = UpdateLog(f"{out_root}/pane_log", PANE_KEY)
+        self.recent = VersionedTable(f"{out_root}/recent_panes")
         self.tables = {name: VersionedTable(f"{out_root}/{name}") for name in OUTPUTS}
         self.outputs = outputs
 
-    def _previous(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
-        table = self.tables[name]
-        version = table.latest(spark, before=batch_id)
-        return None if version is None else table.read(spark, version, QUOTE_SNAPSHOT_SCHEMA)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        panes_t = self.tables["panes"]
-        if panes_t.is_complete(spark, batch_id) and all(
+    def __call__(self, updated: DataFrame, batch_id: int) -> None:
+        spark = updated.sparkSession
+        self.log.append(updated.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        if self.recent.is_complete(spark, batch_id) and all(
                 self.tables[o].is_complete(spark, batch_id) for o in self.outputs):
             return
-        previous = panes_t.latest(spark, before=batch_id)
-        base = None if previous is None else panes_t.read(spark, previous, PANE_SCHEMA)
-        merged = merge_panes(base, batch_panes(batch, self.slide_us))
-        panes_t.write(merged, batch_id)
-        panes = panes_t.read(spark, batch_id, PANE_SCHEMA)
+        previous_version = self.recent.latest(spark, before=batch_id)
+        previous = None if previous_version is None else self.recent.read(spark, previous_version, PANE_SCHEMA)
+        keep = self.length_us // self.slide_us
+        self.recent.write(newest_panes(previous, updated, keep), batch_id)
+        recent = self.recent.read(spark, batch_id, PANE_SCHEMA)
         derived = {
-            "windows": lambda: window_means(pane_windows(panes, self.length_us, self.slide_us)),
-            "board": lambda: pane_board(panes, self.length_us, self.slide_us),
-            "latest": lambda: pane_latest(panes),
-            "changes": lambda: pane_changes(panes, self.length_us, self.slide_us),
-            "avg_snapshot": lambda: pane_board(panes, self.length_us, self.slide_us, bounded=False)
+            "board": lambda: pane_board(recent, self.length_us, self.slide_us),
+            "latest": lambda: pane_latest(recent),
+            "quote_snapshot": lambda: pane_latest(recent),
+            "avg_snapshot": lambda: pane_board(recent, self.length_us, self.slide_us, bounded=False)
             .select(*KEY, "window_end", "n_quotes", "avg_spread"),
-            "quote_snapshot": lambda: merge_quote_snapshot(self._previous(spark, "quote_snapshot", batch_id),
-                                                           batch),
         }
         for name in self.outputs:
-            if name != "panes":
-                self.tables[name].write(derived[name](), batch_id)
+            self.tables[name].write(derived[name](), batch_id)
+
+    def panes(self, spark: SparkSession) -> DataFrame:
+        """All panes, compacted from the log."""
+        return self.log.read(spark, PANE_SCHEMA)
+
+    def windows(self, spark: SparkSession) -> DataFrame:
+        return window_means(pane_windows(self.panes(spark), self.length_us, self.slide_us))
+
+    def changes(self, spark: SparkSession) -> DataFrame:
+        return pane_changes(self.panes(spark), self.length_us, self.slide_us)
 
 
 def start_pane_job(spark: SparkSession, source: str, out_root: str, trigger: dict | None = None,
@@ -196,7 +181,8 @@ def start_pane_job(spark: SparkSession, source: str, out_root: str, trigger: dic
     """
     trigger = trigger or {"processingTime": "5 seconds"}
     job = PaneJob(out_root, length, slide, outputs)
-    queries = [quote_stream(spark, source, max_files_per_trigger=max_files_per_trigger).writeStream.foreachBatch(job)
+    panes = pane_aggregates(quote_stream(spark, source, max_files_per_trigger=max_files_per_trigger), job.slide_us)
+    queries = [panes.writeStream.outputMode("update").foreachBatch(job)
                .option("checkpointLocation", f"{out_root}/_checkpoints/panes").trigger(**trigger).start()]
     if quarantine:
         from ticksmith.operators.archive import quarantine_rows

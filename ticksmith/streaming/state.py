@@ -1,16 +1,20 @@
-"""Versioned tables: durable state for streaming jobs on plain Parquet.
-
-Plain Parquet has no MERGE. Each micro-batch writes a complete new version
-of a table under ``<root>/batch=<id>``; readers take the newest complete
-version (one holding Spark's ``_SUCCESS`` marker), so a reader never sees a
-half-written table and a replayed batch finds its version already complete
-and writes nothing. Each version is read back from files, so lineage never
-grows across batches.
+"""Durable outputs of streaming jobs on plain Parquet.
+
+Plain Parquet has no MERGE, so streaming jobs write in two shapes:
+
+* ``UpdateLog``: each micro-batch appends the rows it changed under
+  ``<root>/batch_id=<id>``, overwriting only that folder, so a replayed batch
+  rewrites the same rows. Readers keep, per key, the row of the greatest batch
+  id (a hash aggregate): a compacted log.
+* ``VersionedTable``: small tables (one row per pair) are rewritten whole as
+  ``<root>/batch=<id>``; readers take the newest complete version (one holding
+  Spark's ``_SUCCESS`` marker), so a reader never sees a half-written table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PREFIX = "batch="
 
@@ -22,7 +26,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 class VersionedTable:
-    """A table whose versions are numbered by the micro-batch that wrote them."""
+    """A small table whose versions are numbered by the micro-batch that wrote them."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -61,3 +65,25 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self.path(version))
+
+
+class UpdateLog:
+    """An append-only log of changed rows, compacted on read to the newest row per key."""
+
+    def __init__(self, root: str, key: list[str]):
+        self.root = root.rstrip("/")
+        self.key = key
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+
+    def exists(self, spark: SparkSession) -> bool:
+        fs, root, _ = _fs(spark, self.root)
+        return fs.exists(root)
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The newest row of every key across all complete batches."""
+        log = spark.read.schema(f"{schema}, batch_id bigint").parquet(self.root)
+        values = [c for c in log.columns if c not in (*self.key, "batch_id")]
+        newest = log.groupBy(*self.key).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
+        return newest
