@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ticksmith.functions.time import floor_time
 from ticksmith.operators.history import bar_order_key
 from ticksmith.schemas import TRADES
+from ticksmith.streaming.common import drop_redeliveries
 from ticksmith.streaming.state import UpdateLog
 
 KEY = ["exchange", "pair", "ts"]
@@ -25,9 +26,8 @@ BAR_SCHEMA = ("exchange string, pair string, ts timestamp, open decimal(20,8), h
 
 
 def trade_stream(spark: SparkSession, source: str, delay: str = "6 hours") -> DataFrame:
-    """Distinct trades in file order; exact copies are dropped within ``delay`` of receipt time."""
-    stream = spark.readStream.schema(TRADES).parquet(source)
-    return stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["trade_id"])
+    """Distinct trades in file order; exact copies are dropped when redelivered within ``delay``."""
+    return drop_redeliveries(spark.readStream.schema(TRADES).parquet(source), ["trade_id"], delay)
 
 
 def bar_aggregates(trades: DataFrame, period_us: int) -> DataFrame:

@@ -27,6 +27,7 @@ from ticksmith.operators import board as B
 from ticksmith.operators import decode as D
 from ticksmith.operators.spreads import KEY, below_average, exact_mean, quote_order_key, window_params
 from ticksmith.schemas import MESSAGES
+from ticksmith.streaming.common import drop_redeliveries
 from ticksmith.streaming.state import UpdateLog, VersionedTable
 
 PANE_SCHEMA = ("exchange string, pair string, pane bigint, n_quotes bigint, spread_sum decimal(31,8), "
@@ -38,12 +39,11 @@ PANE_KEY = [*KEY, "pane"]
 def quote_stream(spark: SparkSession, source: str, delay: str = "1 hour",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Valid spread quotes of the topic log as a stream; exact record copies are dropped
-    while they arrive within ``delay`` of log time."""
+    when redelivered within ``delay``."""
     reader = spark.readStream.schema(MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    records = reader.parquet(source).withWatermark("timestamp", delay) \
-        .dropDuplicatesWithinWatermark(D.RECORD_ID)
+    records = drop_redeliveries(reader.parquet(source), D.RECORD_ID, delay)
     return D.with_spread(D.quote_decode(records, distinct=False))
 
 
@@ -186,8 +186,7 @@ def start_pane_job(spark: SparkSession, source: str, out_root: str, trigger: dic
                .option("checkpointLocation", f"{out_root}/_checkpoints/panes").trigger(**trigger).start()]
     if quarantine:
         from ticksmith.operators.archive import quarantine_rows
-        reader = spark.readStream.schema(MESSAGES).parquet(source).withWatermark("timestamp", "1 hour") \
-            .dropDuplicatesWithinWatermark(D.RECORD_ID)
+        reader = drop_redeliveries(spark.readStream.schema(MESSAGES).parquet(source), D.RECORD_ID)
         bad = quarantine_rows(reader).drop("timestamp")
         queries.append(bad.writeStream.format("parquet").option("path", f"{out_root}/quarantine")
                        .option("checkpointLocation", f"{out_root}/_checkpoints/quarantine")
