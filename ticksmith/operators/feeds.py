@@ -238,13 +238,13 @@ def feed_union(poll_quotes: DataFrame, ticker: DataFrame) -> DataFrame:
 def spread_record_value(union: DataFrame) -> DataFrame:
     """Add topic, record_key and the canonical JSON array text of each quote record.
 
-    Kestrel records are ``[time,"bid","ask","pair"]``, Corvid records repeat the
-    pair: ``[time,"bid","ask","pair","pair"]``.
+    Poll (Kestrel) records are ``[time,"bid","ask","pair"]``; ticker (Corvid)
+    records repeat the pair: ``[time,"bid","ask","pair","pair"]``.
     """
     seconds = plain_decimal_text((F.col("ts_us").cast("decimal(38,0)") / F.lit(MICROS_PER_SECOND))
                                  .cast("decimal(38,6)"))
     pair_json = F.regexp_replace(F.to_json(F.array(F.col("pair"))), r"^\[|\]$", "")
-    tail = F.when(F.col("exchange") == "Corvid", F.concat(pair_json, F.lit(","), pair_json)).otherwise(pair_json)
+    tail = F.when(F.col("source") == "ticker", F.concat(pair_json, F.lit(","), pair_json)).otherwise(pair_json)
     value = F.concat(F.lit("["), seconds, F.lit(",\""), F.col("bid_text"), F.lit("\",\""), F.col("ask_text"),
                      F.lit("\","), tail, F.lit("]"))
     return union.select("source", "source_id", "source_pos",
