@@ -22,6 +22,26 @@ def parse_duration_us(duration: str | int | float) -> int:
     return int(round(float(amount) * scale))
 
 
+def utc_instant(value) -> Column:
+    """A literal instant from a datetime, date or ISO text; naive values are read as UTC.
+
+    Casting text to a timestamp would use the session time zone; this does not.
+    """
+    import datetime as dt
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, dt.datetime):
+        t = value
+    elif isinstance(value, dt.date):
+        t = dt.datetime(value.year, value.month, value.day)
+    else:
+        t = dt.datetime.fromisoformat(str(value).replace("Z", "+00:00"))
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=dt.timezone.utc)
+    us = int(t.timestamp()) * MICROS_PER_SECOND + t.microsecond
+    return F.timestamp_micros(F.lit(us))
+
+
 def micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 

@@ -11,16 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticksmith.functions.time import micros
+from ticksmith.functions.time import micros, utc_instant
 
 LEVEL_TYPE = "array<struct<price:decimal(20,8),size:decimal(20,8)>>"
 
 
 def in_range(df: DataFrame, ts: str, start=None, end=None) -> DataFrame:
+    """Rows with ``start <= ts < end``; bounds are instants (naive values read as UTC)."""
     if start is not None:
-        df = df.where(F.col(ts) >= F.lit(start).cast("timestamp"))
+        df = df.where(F.col(ts) >= utc_instant(start))
     if end is not None:
-        df = df.where(F.col(ts) < F.lit(end).cast("timestamp"))
+        df = df.where(F.col(ts) < utc_instant(end))
     return df
 
 
