@@ -3,10 +3,10 @@ the Corvid-Kestrel price gap, lateness, spread percentiles and spread/return cor
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticksmith.functions.time import floor_micros, floor_time, micros, parse_duration_us, utc_date
+from ticksmith.functions.time import floor_time, micros, parse_duration_us, utc_date
 from ticksmith.operators.asof import asof_latest
 from ticksmith.operators.cursor import max_before
 from ticksmith.operators.spreads import KEY, latest_quote, quote_order_key
