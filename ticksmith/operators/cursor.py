@@ -39,7 +39,7 @@ def incremental_rows(quotes: DataFrame, cursors: DataFrame) -> DataFrame:
     ranked = max_before(per_poll, ["pair"], ["requested_at", "poll_id"], "_poll_max", "requested_at")
     prior = ranked.select("pair", "poll_id", F.col("max_before").alias("_seen"))
     cur = cursors.select("pair", "cursor").dropDuplicates(["pair"])
-    rows = quotes.join(prior, ["pair", "poll_id"], "left").join(F.broadcast(cur), "pair", "left")
+    rows = quotes.join(prior, ["pair", "poll_id"], "left").join(cur, "pair", "left")
     kept = rows.where((F.col("cursor").isNull() | (F.col("ts") > F.col("cursor")))
                       & (F.col("_seen").isNull() | (F.col("ts") > F.col("_seen"))))
     return kept.select("poll_id", "pos", "pair", "ts", "bid", "ask")

@@ -221,9 +221,10 @@ def payload_encode(quotes: DataFrame) -> DataFrame:
 def subscription_filter(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Distinct records of valid topics whose feed is on the active watchlist.
 
-    The watchlist is a small catalog; the semi join matches exchange, method
-    and pair (the record key) exactly and the interval null-safely, so a feed
-    listed twice still keeps each record once.
+    The semi join matches exchange, method and pair (the record key) exactly
+    and the interval null-safely, so a feed listed twice still keeps each
+    record once. The watchlist is small; adaptive execution broadcasts it once
+    its measured size is below the broadcast threshold.
     """
     fields = TP.topic_fields(F.col("topic"))
     records = messages.select(
@@ -236,7 +237,7 @@ def subscription_filter(messages: DataFrame, subscriptions: DataFrame) -> DataFr
         F.col("pair").alias("_s_pair"), F.col("interval_min").alias("_s_interval")).distinct()
     cond = ((F.col("_exchange") == F.col("_s_exchange")) & (F.col("_method") == F.col("_s_method"))
             & (F.col("pair") == F.col("_s_pair")) & F.col("_interval").eqNullSafe(F.col("_s_interval")))
-    kept = records.join(F.broadcast(watch), cond, "left_semi")
+    kept = records.join(watch, cond, "left_semi")
     return kept.select(*RECORD_ID, "pair").distinct()
 
 

@@ -169,11 +169,11 @@ def orderbook_backfill(spark: SparkSession, root: str, assets=(("Corvid", "QRX")
     for exchange, base in assets:
         target = usd.where((F.col("exchange") == exchange) & (F.col("base_asset") == base))
         books = H.distinct_books(read_table(spark, root, "orderbooks").where(F.col("exchange") == exchange))
-        books = books.join(F.broadcast(target.select("pair")), "pair", "left_semi")
+        books = books.join(target.select("pair"), "pair", "left_semi")
         books = H.in_range(books, "ts", str(start), None)
         top = books.orderBy("ts", "seq", "book_id").limit(limit)
-        top = top.join(F.broadcast(keys.where((F.col("exchange") == exchange) & (F.col("base_asset") == base))
-                                   .select("exchange", "backfill_key")), "exchange")
+        key = keys.where((F.col("exchange") == exchange) & (F.col("base_asset") == base))
+        top = top.join(key.select("exchange", "backfill_key"), "exchange")
         parts.append(H.cut_levels(top, levels))
     result = parts[0]
     for p in parts[1:]:
