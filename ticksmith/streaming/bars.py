@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ticksmith.functions.time import floor_time
 from ticksmith.operators.history import bar_order_key
 from ticksmith.schemas import TRADES
-from ticksmith.streaming.common import drop_redeliveries
+from ticksmith.streaming.common import drop_redeliveries, state_partitions
 from ticksmith.streaming.state import UpdateLog
 
 KEY = ["exchange", "pair", "ts"]
@@ -54,12 +54,13 @@ class BarJob:
 
 
 def start_bar_job(spark: SparkSession, source: str, out_root: str, trigger: dict | None = None,
-                  period_minutes: int = 1):
+                  period_minutes: int = 1, partitions: int | None = None):
     job = BarJob(out_root)
     bars = bar_aggregates(trade_stream(spark, source), period_minutes * 60_000_000)
-    query = (bars.writeStream.outputMode("update").foreachBatch(job)
-             .option("checkpointLocation", f"{out_root}/_checkpoints/bars")
-             .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
+    with state_partitions(spark, partitions):
+        query = (bars.writeStream.outputMode("update").foreachBatch(job)
+                 .option("checkpointLocation", f"{out_root}/_checkpoints/bars")
+                 .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
     return query, job
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -16,3 +18,22 @@ def drop_redeliveries(stream: DataFrame, key: list[str], delay: str = "1 hour")
     """
     stamped = stream.withColumn("_ingested", F.current_timestamp())
     return stamped.withWatermark("_ingested", delay).dropDuplicatesWithinWatermark(key).drop("_ingested")
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start streaming queries with ``n`` shuffle (state) partitions, then restore the session.
+
+    A stateful query fixes its number of state partitions when it first starts
+    (it is recorded in the checkpoint) and adaptive execution does not coalesce
+    streaming shuffles, so the session's batch-oriented setting would run that
+    many tiny state tasks every micro-batch. The default is the cluster's
+    total core count.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

@@ -27,7 +27,7 @@ from ticksmith.operators import board as B
 from ticksmith.operators import decode as D
 from ticksmith.operators.spreads import KEY, below_average, exact_mean, quote_order_key, window_params
 from ticksmith.schemas import MESSAGES
-from ticksmith.streaming.common import drop_redeliveries
+from ticksmith.streaming.common import drop_redeliveries, state_partitions
 from ticksmith.streaming.state import UpdateLog, VersionedTable
 
 PANE_SCHEMA = ("exchange string, pair string, pane bigint, n_quotes bigint, spread_sum decimal(31,8), "
@@ -173,7 +173,8 @@ class PaneJob:
 
 def start_pane_job(spark: SparkSession, source: str, out_root: str, trigger: dict | None = None,
                    outputs: tuple[str, ...] = OUTPUTS, length: str = "15 seconds", slide: str = "5 seconds",
-                   quarantine: bool = False, max_files_per_trigger: int | None = None):
+                   quarantine: bool = False, max_files_per_trigger: int | None = None,
+                   partitions: int | None = None):
     """Start the streaming spread job; ``trigger`` defaults to processing-time 5 seconds.
 
     With ``quarantine=True`` a second query writes undecodable records with
@@ -182,15 +183,17 @@ def start_pane_job(spark: SparkSession, source: str, out_root: str, trigger: dic
     trigger = trigger or {"processingTime": "5 seconds"}
     job = PaneJob(out_root, length, slide, outputs)
     panes = pane_aggregates(quote_stream(spark, source, max_files_per_trigger=max_files_per_trigger), job.slide_us)
-    queries = [panes.writeStream.outputMode("update").foreachBatch(job)
-               .option("checkpointLocation", f"{out_root}/_checkpoints/panes").trigger(**trigger).start()]
+    with state_partitions(spark, partitions):
+        queries = [panes.writeStream.outputMode("update").foreachBatch(job)
+                   .option("checkpointLocation", f"{out_root}/_checkpoints/panes").trigger(**trigger).start()]
     if quarantine:
         from ticksmith.operators.archive import quarantine_rows
         reader = drop_redeliveries(spark.readStream.schema(MESSAGES).parquet(source), D.RECORD_ID)
         bad = quarantine_rows(reader).drop("timestamp")
-        queries.append(bad.writeStream.format("parquet").option("path", f"{out_root}/quarantine")
-                       .option("checkpointLocation", f"{out_root}/_checkpoints/quarantine")
-                       .trigger(**trigger).start())
+        with state_partitions(spark, partitions):
+            queries.append(bad.writeStream.format("parquet").option("path", f"{out_root}/quarantine")
+                           .option("checkpointLocation", f"{out_root}/_checkpoints/quarantine")
+                           .trigger(**trigger).start())
     return queries, job
 
 
