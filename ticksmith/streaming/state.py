@@ -28,8 +28,10 @@ def _fs(spark: SparkSession, path: str):
 class VersionedTable:
     """A small table whose versions are numbered by the micro-batch that wrote them."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, retain: int = 2):
         self.root = root.rstrip("/")
+        self.retain = retain
+        self._written: list[int] = []
 
     def path(self, version: int) -> str:
         return f"{self.root}/{PREFIX}{version}"
@@ -64,7 +66,20 @@ class VersionedTable:
         return reader.parquet(self.path(version))
 
     def write(self, df: DataFrame, version: int) -> None:
+        """Write a version, then remove older versions that this object wrote earlier in this run.
+
+        The newest ``retain`` versions stay, so a reader that picked a version
+        just before this write can finish. Versions from other runs are never
+        touched.
+        """
         df.write.mode("overwrite").parquet(self.path(version))
+        if version not in self._written:
+            self._written.append(version)
+        stale, self._written = self._written[:-self.retain], self._written[-self.retain:]
+        if stale:
+            fs, _, jvm = _fs(df.sparkSession, self.root)
+            for old in stale:
+                fs.delete(jvm.org.apache.hadoop.fs.Path(self.path(old)), True)
 
 
 class UpdateLog:
