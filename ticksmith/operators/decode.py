@@ -192,19 +192,13 @@ def topic_exclusion(messages: DataFrame) -> DataFrame:
 
 def epoch_date_parts(messages: DataFrame) -> DataFrame:
     """UTC year, month and day of each record whose element 0 is a JSON number."""
-    text = J.utf8_text(F.col("value"))
-    staged = messages.select("topic", "partition", "offset", J.json_array(text).alias("arr"))
-    e0 = F.get(F.col("arr"), 0)
-    timed = staged.select("topic", "partition", "offset", J.epoch_micros(e0).alias("ts_us")) \
-        .where(F.col("ts_us").isNotNull())
-    ts = F.timestamp_micros(F.col("ts_us"))
+    parsed = parse_records(messages, keep=[*RECORD_ID, "is_array", "time_ok", "ts_us"])
+    timed = parsed.where(F.col("is_array") & F.col("time_ok") & F.col("ts_us").isNotNull())
     day = utc_date_of_micros(F.col("ts_us"))
-    out = timed.select("topic", "partition", "offset", ts.alias("ts"),
-                       F.year(day).alias("year"), F.month(day).alias("month"),
-                       F.dayofmonth(day).alias("day"))
+    out = timed.select(*RECORD_ID, F.timestamp_micros(F.col("ts_us")).alias("ts"),
+                       F.year(day).alias("year"), F.month(day).alias("month"), F.dayofmonth(day).alias("day"))
     return out.distinct()
 
-
 def payload_encode(quotes: DataFrame) -> DataFrame:
     """Each decoded quote back as canonical JSON ``[time,"bid","ask","pair"]``.
 
