@@ -111,6 +111,9 @@ def test_classifier_scores_only_later_bars(spark, sf001):
     assert scored.count() > 0
     assert feats.where(F.col("ts") < first_scored).count() > scored.count()
     assert scored.where(~F.col("prediction").isin(0, 1)).count() == 0
+    from ticksmith.operators.model import classifier_accuracy
+    quality = classifier_accuracy(scored).first()
+    assert quality.n_test == scored.count() and 0.0 <= quality.accuracy <= 1.0
 
 
 def test_board_payload_is_sorted_json(spark, sf001):

@@ -85,16 +85,6 @@ def decimal_value(element: Column, dtype: str) -> Column:
             .when(is_number(element), F.try_variant_get(element, "$", dtype)))
 
 
-def is_decimal(element: Column, dtype: str) -> Column:
-    return decimal_value(element, dtype).isNotNull()
-
-
-def epoch_micros(element: Column) -> Column:
-    """Microseconds since the epoch of a JSON number of epoch seconds, as written."""
-    seconds = F.try_variant_get(element, "$", "decimal(38,6)")
-    return F.when(is_number(element), (seconds * F.lit(1_000_000)).try_cast("bigint"))
-
-
 def epoch_seconds(element: Column) -> Column:
     """A JSON number of epoch seconds as ``decimal(38,6)``."""
     return F.when(is_number(element), F.try_variant_get(element, "$", "decimal(38,6)"))

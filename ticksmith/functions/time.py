@@ -58,14 +58,9 @@ def floor_time(ts: Column, step_us: int) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """Calendar date of ``ts`` in UTC."""
-    return F.date_from_unix_date(F.floor(micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return utc_date_of_micros(micros(ts))
 
 
 def utc_date_of_micros(us: Column) -> Column:
+    """Calendar date in UTC of a count of epoch microseconds (exact integer arithmetic)."""
     return F.date_from_unix_date((floor_micros(us, MICROS_PER_DAY) / F.lit(MICROS_PER_DAY)).cast("int"))
-
-
-def plain_seconds_text(us: Column) -> Column:
-    """Epoch seconds of a microsecond count as plain decimal text, trailing zeros removed."""
-    from ticksmith.functions.numbers import plain_decimal_text
-    return plain_decimal_text((us.cast("decimal(38,0)") / F.lit(MICROS_PER_SECOND)).cast("decimal(38,6)"))

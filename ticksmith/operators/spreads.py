@@ -94,14 +94,6 @@ def below_average(spread: Column, spread_sum: Column, n_quotes: Column) -> Colum
     return F.coalesce(spread * n_quotes.cast("decimal(20,0)") < spread_sum, F.lit(False))
 
 
-def default_as_of(quotes: DataFrame, slide: str | int) -> DataFrame:
-    """One row: the smallest multiple of ``slide`` greater than the newest quote time."""
-    slide_us = parse_duration_us(slide)
-    newest = quotes.agg(F.max(micros(F.col("ts"))).alias("_max_us"))
-    return newest.select(F.timestamp_micros(floor_micros(F.col("_max_us"), slide_us) + F.lit(slide_us))
-                         .alias("as_of"))
-
-
 def newest_windows(quotes: DataFrame, bounds: DataFrame | None, length_us: int, slide_us: int,
                    distinct_on: list[str] | None = None, before_us: int | None = None) -> DataFrame:
     """Per key, the newest non-empty window ending at or before its bound (epoch micros).
