@@ -25,10 +25,12 @@ def asof_latest(left: DataFrame, right: DataFrame, by: list[str], left_ts: str,
 
     ``right_key`` must order right rows by time first (e.g. a packed
     (ts, seq, partition) decimal). ``match`` holds ``right_ts`` and ``right_cols``.
+    Right rows of keys absent on the left are dropped first with a semi join.
     """
     bucket_us = parse_duration_us(bucket)
     payload = [right_ts, *[c for c in right_cols if c != right_ts]]
     lb = left.withColumn("_b", floor_micros(micros(F.col(left_ts)), bucket_us))
+    right = right.join(left.select(*by).distinct(), by, "left_semi")
     rb = right.withColumn("_b", floor_micros(micros(F.col(right_ts)), bucket_us)).withColumn("_k", right_key)
     left_buckets = lb.select(*by, "_b").distinct()
 
