@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def without_lines(text: pd.Series, removed: pd.Series) -> pd.Series:
     """Each text without the lines of the given numbers, which count from 0; null keeps all."""
     def cut(value, numbers):
