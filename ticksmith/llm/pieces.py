@@ -13,6 +13,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import groupby
 from math import inf, log
 
@@ -27,7 +28,7 @@ from ticksmith.llm.textbytes import lists
 
 PARTS = re.compile(r"\n| +[^ \n]*|[^ \n]+")
 #: Encoded parts that a task remembers before it starts afresh, and the longest part worth remembering.
-MEMORY, LONGEST = 500_000, 40
+MEMORY, LONGEST = 400_000, 40
 
 
 class Memory(dict):
@@ -55,7 +56,7 @@ class Pieces:
         source = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.bytes = [b""] * source.get_piece_size()
         self.byte_ids = [source.unk_id()] * 256
-        self.automaton = ahocorasick.Automaton()
+        self.words: list[tuple[str, tuple[int, float, int]]] = []
         scores = [source.get_score(k) for k in range(source.get_piece_size())]
         if all(score == int(score) for score in scores):
             scores = [-log(2.0 - score) for score in scores]
@@ -72,12 +73,20 @@ class Pieces:
                     raise ValueError(f"piece {piece!r} crosses a boundary between parts")
                 self.bytes[k] = text.encode()
                 if self.letters.issuperset(text):
-                    self.automaton.add_word(text, (len(text), scores[k], k))
+                    self.words.append((text, (len(text), scores[k], k)))
         if len(set(self.byte_ids)) < 256:
             raise ValueError("the model has no byte pieces, so it cannot spell every text")
-        self.automaton.make_automaton()
         self.memory = Memory(self)
 
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """All pieces that encoding may use; decoding needs none."""
+        automaton = ahocorasick.Automaton()
+        for text, match in self.words:
+            automaton.add_word(text, match)
+        automaton.make_automaton()
+        return automaton
+
     def part(self, text: str) -> array:
         """Best pieces of one part: highest sum of scores, on ties the longest last piece."""
         if self.letters.issuperset(text):

@@ -5,9 +5,10 @@ smallest hash, the leftmost on ties. Equal strings have equal anchors at equal
 places, and neighbouring strings mostly share one, so a text falls into runs of
 string starts with a common anchor (one per about 170 bytes). Runs are compared
 as wholes first, which settles the inside of every repeated region. Only runs
-with a known anchor but an unknown surrounding, at the ends of such regions,
-are compared string by string. Work and shuffles thus follow the runs and the
-ends of repeats, not all bytes.
+with a known anchor but an unknown surrounding, at the ends of such regions, are
+cut into pieces of up to 16 strings and compared again, and only pieces that
+share what their strings have in common are compared string by string. Work and
+shuffles thus follow the runs and the ends of repeats, not all bytes.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ticksmith.llm.staging import read_table, staged
 from ticksmith.llm.textbytes import U64, blocks
 
-ANCHOR = 64
+ANCHOR, PIECE = 64, 16
 RUNS = "doc_id long, start int, size int, lead int, anchor long, whole long"
+PIECES = "doc_id long, start int, size int, lead int, core long, whole long, strings array<long>"
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -67,26 +69,36 @@ def _runs(length: int):
     return run
 
 
-def _strings(length: int):
-    """Each string of the listed runs, by anchor, place of the anchor and hash."""
+def _pieces(length: int):
+    """The listed runs cut where the anchor's distance is a multiple of PIECE, with the hash of every string.
+
+    ``core`` is what all strings of a piece have in common.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             listed = batch.column(2)
             offsets, runs = listed.offsets.to_numpy(), listed.values
-            start, size, lead, anchor = (runs.field(k).to_numpy() for k in range(4))
+            start, size, lead = (runs.field(k).to_numpy() for k in range(3))
             ids = batch.column(0).to_numpy()
             for block in blocks(batch.column(1)):
                 low, high = offsets[block.first], offsets[block.first + len(block)]
                 times = size[low:high]
                 row = np.repeat(np.arange(len(block)), np.diff(offsets[block.first:block.first + len(block) + 1]))
                 inner = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-                place = np.repeat(start[low:high], times) + inner
-                begin = np.repeat(block.starts[row], times) + place
+                begin = np.repeat(block.starts[row] + start[low:high], times) + inner
+                ahead = np.repeat(lead[low:high], times) - inner
+                first = np.flatnonzero((inner == 0) | (ahead % PIECE == PIECE - 1))
+                sizes = np.diff(np.append(first, len(begin)))
+                hashed, other = block.hasher(), block.hasher(kind=1)
+                row, at, near = np.repeat(row, times)[first], begin[first], ahead[first]
+                core = at + near % PIECE
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.repeat(ids[block.first + row], times)), pa.array(place, pa.int32()),
-                    pa.array(np.repeat(lead[low:high], times) - inner, pa.int32()), pa.array(np.repeat(anchor[low:high], times)),
-                    pa.array(block.hasher()(begin, begin + length).view(np.int64)),
-                ], ["doc_id", "start", "lead", "anchor", "string"])
+                    pa.array(ids[block.first + row]), pa.array(at - block.starts[row], pa.int32()), pa.array(sizes, pa.int32()),
+                    pa.array(near, pa.int32()), pa.array(other(core, core + length - PIECE + 1).view(np.int64)),
+                    pa.array(hashed(at, at + sizes - 1 + length).view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(np.append(first, len(begin)), pa.int32()),
+                                             pa.array(hashed(begin, begin + length).view(np.int64))),
+                ], [field.split()[0] for field in PIECES.split(", ")])
     return run
 
 
@@ -129,13 +141,22 @@ def repeated_strings(documents: DataFrame, length: int = 400) -> DataFrame:
     forms = staged(runs.groupBy(*form).agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first")), "forms")
     settled = runs.join(forms.where("copies > 1").select(*form), form).select("doc_id", "start", "size")
     several = forms.groupBy("anchor").agg(F.count("*").alias("n"), F.min("copies").alias("fewest")).where("n > 1 and fewest = 1")
-    unsettled = forms.join(several.select("anchor"), "anchor").select("first.*", "size", "lead", "anchor")
-    listed = unsettled.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "lead", "anchor")).alias("runs"))
-    strings = staged(texts.join(listed, "doc_id").mapInArrow(
-        _strings(length), "doc_id long, start int, lead int, anchor long, string long"), "strings")
-    same = ["anchor", "lead", "string"]
+    unsettled = forms.join(several.select("anchor"), "anchor").select("first.*", "size", "lead")
+    listed = unsettled.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "lead")).alias("runs"))
+    pieces = staged(texts.join(listed, "doc_id").mapInArrow(_pieces(length), PIECES), "pieces")
+    form = ["core", "lead", "size", "whole"]
+    forms = staged(pieces.groupBy(*form).agg(F.count("*").alias("copies")), "forms")
+    inside = pieces.join(forms.where("copies > 1").select(*form), form).select("doc_id", "start", "size")
+    several = forms.groupBy("core", F.expr(f"lead div {PIECE}").alias("place")).agg(
+        F.count("*").alias("n"), F.min("copies").alias("fewest")).where("n > 1 and fewest = 1").select("core").distinct()
+    strings = pieces.join(several, "core").select(
+        "doc_id", "start", "lead", "core", F.posexplode("strings").alias("offset", "string"))
+    strings = staged(strings.select("doc_id", (F.col("start") + F.col("offset")).alias("start"),
+                                    (F.col("lead") - F.col("offset")).alias("lead"), "core", "string"), "strings")
+    same = ["core", "lead", "string"]
     again = strings.groupBy(*same).agg(F.count("*").alias("n")).where("n > 1").select(*same)
-    return settled.union(strings.join(again, same).select("doc_id", "start", F.lit(1).alias("size")))
+    ends = strings.join(again, same).select("doc_id", "start", F.lit(1).alias("size"))
+    return settled.union(inside).union(ends)
 
 
 def cut_repeated_text(documents: DataFrame, length: int = 400) -> DataFrame:
