@@ -64,3 +64,8 @@ def utc_date(ts: Column) -> Column:
 def utc_date_of_micros(us: Column) -> Column:
     """Calendar date in UTC of a count of epoch microseconds (exact integer arithmetic)."""
     return F.date_from_unix_date((floor_micros(us, MICROS_PER_DAY) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def epoch_micros(seconds: Column) -> Column:
+    """Epoch seconds (decimal) as whole microseconds; null beyond what a bigint holds."""
+    return (seconds.try_cast("decimal(19,6)") * F.lit(1_000_000)).try_cast("bigint")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ticksmith.functions import json as J
 from ticksmith.functions import topics as TP
 from ticksmith.functions.numbers import plain_decimal_text
-from ticksmith.functions.time import micros, utc_date_of_micros
+from ticksmith.functions.time import epoch_micros, micros, utc_date_of_micros
 from ticksmith.operators.common import once
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -106,7 +106,7 @@ def parse_records(messages: DataFrame, keep: list[str] | None = None) -> DataFra
         *messages.columns, "n_parts", "topic_ok", "exchange", "method", "interval_min", "text",
         (plain | F.col("arr").isNotNull()).alias("is_array"),
         time_ok.alias("time_ok"),
-        (seconds * F.lit(1_000_000)).try_cast("bigint").alias("ts_us"),
+        epoch_micros(seconds).alias("ts_us"),
         seconds.alias("t_seconds"),
         F.when(pair_text != "", pair_text).alias("pair_value"),
         F.when(plain, token(1).try_cast("decimal(20,8)"))

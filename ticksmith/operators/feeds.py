@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ticksmith.functions import json as J
 from ticksmith.functions.numbers import plain_decimal_text
-from ticksmith.functions.time import MICROS_PER_SECOND
+from ticksmith.functions.time import MICROS_PER_SECOND, epoch_micros
 from ticksmith.operators.common import once
 
 OBJECT_TEXT = r"^\s*\{"
@@ -78,7 +78,7 @@ def _dec(i: int, dtype: str = "decimal(20,8)") -> Column:
 
 def _epoch_us(i: int) -> Column:
     seconds = F.when(J.kind_is_number(F.col(f"_k{i}")), F.try_variant_get(F.col(f"_e{i}"), "$", "decimal(38,6)"))
-    return (seconds * F.lit(MICROS_PER_SECOND)).try_cast("bigint")
+    return epoch_micros(seconds)
 
 
 def _price_text(i: int) -> Column:

@@ -21,11 +21,13 @@ KEY = ["exchange", "pair"]
 def exact_mean(total: Column, count: Column, scale: int = 12) -> Column:
     """``total / count`` rounded half-up to ``scale`` decimals, as ``decimal(25, scale)``.
 
-    The division is carried to 20 decimals before the final rounding, which is
-    exact for groups of up to 5e7 rows (no false ties) and sums below 1e18.
+    Whole units and remainder are divided separately, so a sum of any size
+    keeps 22 decimals before the final rounding.
     """
-    quotient = total.cast("decimal(26,8)") / count.cast("decimal(12,0)")
-    return F.round(quotient, scale).cast(f"decimal(25,{scale})")
+    n = count.cast("decimal(16,0)")
+    units = F.call_function("div", total, n)
+    rest = (total - (units * n).cast("decimal(23,0)")).cast("decimal(24,8)")
+    return (units + F.round(rest / n, scale)).cast(f"decimal(25,{scale})")
 
 
 def quote_order_key(ts: Column, seq: Column, partition: Column) -> Column:

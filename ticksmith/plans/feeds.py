@@ -9,6 +9,7 @@ from ticksmith.functions.topics import topic_name as topic_name_expr
 from ticksmith.operators import feeds as FD
 from ticksmith.session import fresh_dir
 from ticksmith.sources import read_table
+from ticksmith.streaming.state import VersionedTable
 
 
 def polls(spark: SparkSession, root: str) -> DataFrame:
@@ -49,28 +50,31 @@ def feed_union(spark: SparkSession, root: str) -> DataFrame:
     return FD.feed_union(FD.spread_poll_quotes(polls(spark, root)), FD.ticker_quotes(frames(spark, root)))
 
 
-def candle_ingest_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Final bar per (exchange, pair, interval_min, ts): the revision of the latest poll."""
-    revisions = FD.candle_revisions(polls(spark, root))
-    w = Window.partitionBy("exchange", "pair", "interval_min", "ts").orderBy(
-        F.col("requested_at").desc(), F.col("poll_id").desc(), F.col("pos").desc())
-    latest = revisions.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return latest.select("exchange", "pair", "interval_min", "ts", "open", "high", "low", "close", "vwap",
-                         "volume", "n_trades", "poll_id")
+BAR = ["exchange", "pair", "interval_min", "ts"]
+
+
+def newest_revisions(bars: DataFrame) -> DataFrame:
+    """Each bar's revision from the latest poll."""
+    w = Window.partitionBy(*BAR).orderBy(F.col("requested_at").desc(), F.col("poll_id").desc(), F.col("pos").desc())
+    return bars.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def candle_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """OHLC poll bodies into one final bar per pair, interval and bar start.
 
-    The bars are written to a candles table partitioned by exchange and
-    interval (a fresh folder under the shared root by default) and read back.
+    The bars are merged into the candles table in ``out_dir`` (a fresh folder
+    under the shared root by default): a bar that is there already is replaced
+    if this input has a later revision, all others stay. Every run writes a new
+    version of the table, so readers never see half of one.
     """
-    out_dir = out_dir or fresh_dir(spark, "candles")
-    candle_ingest_bars(spark, root).write.mode("overwrite").partitionBy("exchange", "interval_min") \
-        .parquet(out_dir)
-    back = spark.read.parquet(out_dir)
-    return back.select("exchange", "pair", "interval_min", "ts", "open", "high", "low", "close", "vwap",
-                       "volume", "n_trades", "poll_id")
+    table = VersionedTable(out_dir or fresh_dir(spark, "candles"))
+    bars = FD.candle_revisions(polls(spark, root)).select(
+        *BAR, "open", "high", "low", "close", "vwap", "volume", "n_trades", "poll_id", "requested_at", "pos")
+    version = table.latest(spark)
+    if version is not None:
+        bars = table.read(spark, version, bars.schema).unionByName(bars)
+    table.write(newest_revisions(bars), 0 if version is None else version + 1)
+    return table.read(spark).drop("requested_at", "pos")
 
 
 def candle_feed_records(spark: SparkSession, root: str) -> DataFrame:

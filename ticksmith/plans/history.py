@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,7 +183,9 @@ def orderbook_backfill(spark: SparkSession, root: str, assets=(("Corvid", "QRX")
     result.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("backfill_key").parquet(out_dir)
     try:
-        back = spark.read.parquet(out_dir)
-    except Exception:
+        back = spark.read.schema(result.select(*cols).schema).parquet(out_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], result.select(*cols).schema)
     return back.select(*cols)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticksmith.operators import decode as D
+from ticksmith.session import fresh_dir
 from ticksmith.sources import read_table
 
 
@@ -25,9 +26,16 @@ def quote_spread(spark: SparkSession, root: str) -> DataFrame:
     return D.quote_spread(messages(spark, root))
 
 
-def malformed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Records with a bad topic or an undecodable value, each with its reason."""
-    return D.malformed_quarantine(messages(spark, root))
+def malformed_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Records with a bad topic or an undecodable value, each with its reason.
+
+    They are written to a quarantine table (a fresh folder under the shared
+    root by default) and read back from it.
+    """
+    out_dir = out_dir or fresh_dir(spark, "quarantine")
+    rejected = D.malformed_quarantine(messages(spark, root))
+    rejected.write.mode("overwrite").parquet(out_dir)
+    return spark.read.schema(rejected.schema).parquet(out_dir)
 
 
 def payload_parse(spark: SparkSession, root: str) -> DataFrame:

@@ -25,9 +25,9 @@ BAR_SCHEMA = ("exchange string, pair string, ts timestamp, open decimal(20,8), h
               "low decimal(20,8), close decimal(20,8), volume decimal(30,8), n_trades bigint")
 
 
-def trade_stream(spark: SparkSession, source: str, delay: str = "6 hours") -> DataFrame:
-    """Distinct trades in file order; exact copies are dropped when redelivered within ``delay``."""
-    return drop_redeliveries(spark.readStream.schema(TRADES).parquet(source), ["trade_id"], delay)
+def trade_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct trades in file order; exact copies are dropped however late they arrive."""
+    return drop_redeliveries(spark.readStream.schema(TRADES).parquet(source), ["trade_id"])
 
 
 def bar_aggregates(trades: DataFrame, period_us: int) -> DataFrame:

@@ -5,19 +5,17 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
-def drop_redeliveries(stream: DataFrame, key: list[str], delay: str = "1 hour") -> DataFrame:
-    """Drop exact copies of a record that arrive within ``delay`` of its first delivery.
+def drop_redeliveries(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Keep each record's first delivery and drop every later copy, whenever it arrives.
 
-    The watermark runs on ingestion time (the micro-batch time), not on a time
-    inside the data, so no record is ever late: records arriving in any order
-    all pass, and only redelivered copies are removed. The dedup state holds
-    the keys of the last ``delay`` of input.
+    The keys of all records seen stay in the checkpointed state, so a copy
+    that a backfill or a restarted producer delivers days later changes
+    nothing. For large topics use the RocksDB state store, which keeps them on
+    disk, spread over the state partitions.
     """
-    stamped = stream.withColumn("_ingested", F.current_timestamp())
-    return stamped.withWatermark("_ingested", delay).dropDuplicatesWithinWatermark(key).drop("_ingested")
+    return stream.dropDuplicates(key)
 
 
 @contextmanager

@@ -36,14 +36,14 @@ PANE_SCHEMA = ("exchange string, pair string, pane bigint, n_quotes bigint, spre
 PANE_KEY = [*KEY, "pane"]
 
 
-def quote_stream(spark: SparkSession, source: str, delay: str = "1 hour",
+def quote_stream(spark: SparkSession, source: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Valid spread quotes of the topic log as a stream; exact record copies are dropped
-    when redelivered within ``delay``."""
+    however late they arrive."""
     reader = spark.readStream.schema(MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    records = drop_redeliveries(reader.parquet(source), D.RECORD_ID, delay)
+    records = drop_redeliveries(reader.parquet(source), D.RECORD_ID)
     return D.with_spread(D.quote_decode(records, distinct=False))
 
 
