@@ -39,8 +39,8 @@ def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with the text decoded from them."""
-    tokens = decode_tokens(encode_texts(docs))
-    return docs.drop("text").join(tokens, "doc_id")
+    keep = tuple(column for column in docs.columns if column not in ("doc_id", "text"))
+    return decode_tokens(encode_texts(docs, keep=keep), keep=keep)
 
 
 STAGES = [

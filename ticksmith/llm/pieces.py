@@ -28,7 +28,7 @@ from ticksmith.llm.textbytes import lists
 
 PARTS = re.compile(r"\n| +[^ \n]*|[^ \n]+")
 #: Encoded parts that a task remembers before it starts afresh, and the longest part worth remembering.
-MEMORY, LONGEST = 400_000, 40
+MEMORY, LONGEST = 300_000, 40
 
 
 class Memory(dict):
@@ -129,8 +129,12 @@ def _model(path: str | None) -> bytes:
         return file.read()
 
 
-def encode_texts(documents: DataFrame, model_path: str | None = None) -> DataFrame:
-    """``doc_id, token_ids`` for every document.
+def _carried(table: DataFrame, keep: tuple[str, ...]) -> str:
+    return "".join(f", `{name}` {table.schema[name].dataType.simpleString()}" for name in keep)
+
+
+def encode_texts(documents: DataFrame, model_path: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, token_ids`` and the columns named in ``keep`` for every document.
 
     ``model_path`` names a SentencePiece model with byte pieces, read once
     where the job starts; by default the one in the folder TOKENIZER_DIR. The
@@ -146,13 +150,15 @@ def encode_texts(documents: DataFrame, model_path: str | None = None) -> DataFra
             for start in range(0, len(batch), 500):
                 rows = batch.slice(start, 500)
                 ids = [pieces.encode(text) for text in rows.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([rows.column(0), lists(ids, pa.int32())], ["doc_id", "token_ids"])
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), lists(ids, pa.int32()), *rows.columns[2:]], ["doc_id", "token_ids", *keep])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, token_ids array<int>")
+    return documents.select(F.col("doc_id").cast("long"), "text", *keep).mapInArrow(
+        run, "doc_id long, token_ids array<int>" + _carried(documents, keep))
 
 
-def decode_tokens(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
-    """``doc_id, token_ids, n_tokens, text`` from ``doc_id, token_ids``; exact for ids of ``encode_texts``."""
+def decode_tokens(encoded: DataFrame, model_path: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, token_ids, n_tokens, text`` and the columns in ``keep``; exact for ids of ``encode_texts``."""
     model = _model(model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,14 +167,14 @@ def decode_tokens(encoded: DataFrame, model_path: str | None = None) -> DataFram
             for start in range(0, len(batch), 500):
                 rows = batch.slice(start, 500)
                 ids = rows.column(1).fill_null([])
-                offsets, values = ids.offsets.to_numpy(), ids.values.to_numpy().tolist()
-                texts = [pieces.decode(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+                offsets, values = ids.offsets.to_numpy(), ids.values.to_numpy()
+                texts = [pieces.decode(values[a:b].tolist()) for a, b in zip(offsets[:-1], offsets[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), ids, pa.array(np.diff(offsets), pa.int32()), pa.array(texts, pa.string())],
-                    ["doc_id", "token_ids", "n_tokens", "text"])
+                    [rows.column(0), ids, pa.array(np.diff(offsets), pa.int32()), pa.array(texts, pa.string()), *rows.columns[2:]],
+                    ["doc_id", "token_ids", "n_tokens", "text", *keep])
 
-    return encoded.select(F.col("doc_id").cast("long"), "token_ids").mapInArrow(
-        run, "doc_id long, token_ids array<int>, n_tokens int, text string")
+    return encoded.select(F.col("doc_id").cast("long"), "token_ids", *keep).mapInArrow(
+        run, "doc_id long, token_ids array<int>, n_tokens int, text string" + _carried(encoded, keep))
 
 
 def tokenized_documents(spark: SparkSession, root: str) -> DataFrame:
