@@ -149,8 +149,8 @@ def test_bad_input_reasons(spark):
 
 
 def test_payload_parse_keeps_number_text(spark):
-    rows = [raw_record("Kestrel_Spread", b'[1772409601, 2558.00, "x", null, [1, 2], {"a": 1}, true]', 1),
+    rows = [raw_record("Kestrel_Spread", b'[1772409601, 2558.00, "x", null, [1.50, 2], {"b": 1e3, "a": " x,]"}, [], true]', 1),
             raw_record("Kestrel_Spread", b"NaN", 2)]
     got = {r.offset: r.elements for r in D.payload_parse(messages(spark, rows)).collect()}
-    assert got[1] == ["1772409601", "2558.00", "x", None, "[1,2]", '{"a":1}', "true"]
+    assert got[1] == ["1772409601", "2558.00", "x", None, "[1.50,2]", '{"b":1e3,"a":" x,]"}', "[]", "true"]
     assert got[2] is None

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import decimal
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from helpers import T, messages, raw_record, spread_record, ts
 
 from ticksmith.operators import decode as D
+from ticksmith.operators.catalog import ohlcv_bars
 from ticksmith.operators.spreads import exact_mean
 from ticksmith.plans import feeds
 from ticksmith.schemas import TABLES
 from ticksmith.streaming.archive import read_ticks, run_archive
+from ticksmith.streaming.state import InputTable
 
 
 def test_copy_delivered_in_a_later_run_is_archived_once(spark, scratch):
@@ -41,9 +45,12 @@ def test_mean_of_sums_beyond_eighteen_digits(spark):
 
 def _polls(spark, folder, poll_id, at, bars):
     # made-up poll bodies
-    body = json.dumps({"error": [], "result": {"P": bars, "last": 1}})
-    row = (poll_id, "Kestrel", "P", "OHLC", 1, 0, ts(at), 200, body)
-    spark.createDataFrame([row], TABLES["poll_responses"]).write.parquet(f"{folder}/poll_responses.parquet")
+    _write_polls(spark, folder, [(poll_id, "OHLC", 1, at, json.dumps({"error": [], "result": {"P": bars, "last": 1}}))])
+
+
+def _write_polls(spark, folder, polls):
+    rows = [(poll_id, "Kestrel", "P", method, interval, 0, ts(at), 200, body) for poll_id, method, interval, at, body in polls]
+    spark.createDataFrame(rows, TABLES["poll_responses"]).write.parquet(f"{folder}/poll_responses.parquet")
 
 
 def test_candles_of_an_earlier_run_stay(spark, scratch):
@@ -55,3 +62,63 @@ def test_candles_of_an_earlier_run_stay(spark, scratch):
     for folder in ("a", "b", "b"):
         table = feeds.candle_ingest(spark, f"{scratch}/{folder}", f"{scratch}/candles")
     assert sorted(float(r.close) for r in table.collect()) == [1.1, 1.3, 1.4]
+
+
+def _body(elements):
+    return '{"error": [], "result": {"P": ' + elements + ', "last": 1}}'
+
+
+def test_quote_records_keep_price_texts_and_report_every_reject(spark, scratch):
+    # made-up poll bodies
+    for day, price in (("a", "2558.00"), ("b", "2559.10")):
+        _write_polls(spark, f"{scratch}/{day}", [
+            (1, "Spread", None, T, _body(f'[[{T}, {price}, "2560.0"], ["x", "1", "2"]]')),
+            (2, "Spread", None, T, _body("[]")),
+            (3, "Spread", None, T, _body('[["x", "1", "2"]]')),
+            (4, "Spread", None, T, "{"),
+        ])
+        spark.createDataFrame([], TABLES["ticker_frames"]).write.parquet(f"{scratch}/{day}/ticker_frames.parquet")
+    for day in ("a", "b", "b"):
+        records = feeds.quote_feed_ingest(spark, f"{scratch}/{day}", f"{scratch}/out", name=day)
+    assert sorted(r.value for r in records.collect()) == [
+        f'[{T},"2558.00","2560.0","P"]', f'[{T},"2559.10","2560.0","P"]']
+    rejects = InputTable(f"{scratch}/out/rejects").read(spark, "b")
+    assert {(r.source_id, r.reason) for r in rejects.collect()} == {
+        (2, "no_usable_rows"), (3, "no_usable_rows"), (4, "unparsable_body")}
+
+
+def test_candle_records_keep_values_as_written_and_report_every_reject(spark, scratch):
+    # made-up poll bodies
+    bar = f'[{T}, "1.0", 1.50, "1", "1.10", "1", "5.000", 3]'
+    _write_polls(spark, f"{scratch}/in", [(1, "OHLC", 5, T, _body(f"[{bar}]")), (2, "OHLC", None, T, _body(f"[{bar}]")),
+                                          (3, "OHLC", 5, T, _body("[[1]]"))])
+    records = feeds.candle_feed_ingest(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    assert [(r.poll_id, r.value) for r in records] == [(1, f'[{T},"1.0",1.50,"1","1.10","1","5.000",3,"P"]')]
+    rejects = InputTable(f"{scratch}/out/rejects").read(spark).collect()
+    assert {(r.source_id, r.reason) for r in rejects} == {(2, "no_interval"), (3, "no_usable_rows")}
+
+
+def test_topic_files_in_name_order_hold_each_keys_records_in_time_order(spark, odd, scratch):
+    feeds.keyed_topic_sink(spark, odd, f"{scratch}/sink")
+    for topic in Path(f"{scratch}/sink").glob("input=*/batch=*/topic=*"):
+        last: dict[bytes, float] = {}
+        for file in sorted(topic.glob("*.parquet")):
+            for row in pq.read_table(file, partitioning=None).to_pylist():
+                time = json.loads(row["value"])[0]
+                assert time >= last.get(row["key"], 0)
+                last[row["key"]] = time
+        assert last
+
+
+def test_next_run_starts_from_the_advanced_cursor(spark, scratch):
+    # made-up poll bodies
+    _write_polls(spark, f"{scratch}/in", [(1, "Spread", None, T, _body(f'[[{T}, "1", "2"]]'))])
+    spark.createDataFrame([], TABLES["feed_cursors"]).write.parquet(f"{scratch}/in/feed_cursors.parquet")
+    assert feeds.incremental_cursor(spark, f"{scratch}/in", f"{scratch}/cursors").count() == 1
+    assert feeds.incremental_cursor(spark, f"{scratch}/in", f"{scratch}/cursors").count() == 0
+
+
+def test_trades_of_one_time_and_sequence_number_are_ordered_by_id(spark):
+    rows = [(k, "Kestrel", "P", ts(T), 1, decimal.Decimal(k), decimal.Decimal(1), "BUY", ts(T)) for k in (2, 3, 1)]
+    bar = ohlcv_bars(spark.createDataFrame(rows, TABLES["trades"])).first()
+    assert (bar.open, bar.close) == (1, 3)

@@ -14,7 +14,9 @@ NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 # Price text: optional minus, digits, optional fraction.
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 # One JSON scalar as written: a string with escapes, a number, or a literal.
-SCALAR_TOKEN = r'"(?:[^"\\]|\\.)*"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null'
+STRING_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+NUMBER_TOKEN = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+SCALAR_TOKEN = f"{STRING_TOKEN}|{NUMBER_TOKEN}|true|false|null"
 
 
 def utf8_text(binary: Column) -> Column:
@@ -95,25 +97,29 @@ def scalar_tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(SCALAR_TOKEN), 0)
 
 
-# JSON scalars plus the four bracket characters, for tracking nesting depth.
-STRUCTURE_TOKEN = SCALAR_TOKEN + r"|[\[\]{}]"
+# JSON scalars plus brackets and separators: everything but white space.
+STRUCTURE_TOKEN = SCALAR_TOKEN + r"|[\[\]{},:]"
 
 
-def top_level_tokens(text: Column) -> Column:
-    """Texts of a JSON array's top-level elements as written: scalars as their
-    token, nested arrays and objects as null."""
+def top_level_texts(text: Column) -> Column:
+    """Texts of a JSON array's elements as written, without white space outside strings."""
     tokens = F.regexp_extract_all(text, F.lit(STRUCTURE_TOKEN), 0)
-    start = F.struct(F.lit(0).alias("d"), F.array().cast("array<string>").alias("out"))
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("open"), F.array().cast("array<string>").alias("done"))
 
-    def step(acc: Column, t: Column) -> Column:
-        opens, closes, depth = t.isin("[", "{"), t.isin("]", "}"), acc["d"]
-        out = (F.when(opens & (depth == 1), F.array_append(acc["out"], F.lit(None).cast("string")))
-               .when(~opens & ~closes & (depth == 1), F.array_append(acc["out"], t))
-               .otherwise(acc["out"]))
-        return F.struct(F.when(opens, depth + 1).when(closes, depth - 1).otherwise(depth).alias("d"),
-                        out.alias("out"))
+    def step(acc: Column, token: Column) -> Column:
+        depth = acc["depth"] + F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        ends = (depth == 0) | ((acc["depth"] == 1) & (token == ","))
+        return F.struct(
+            depth.alias("depth"),
+            F.when(ends | (acc["depth"] == 0), F.lit("")).otherwise(F.concat(acc["open"], token)).alias("open"),
+            F.when(ends & (acc["open"] != ""), F.array_append(acc["done"], acc["open"])).otherwise(acc["done"]).alias("done"))
 
-    return F.aggregate(tokens, start, step, lambda acc: acc["out"])
+    return F.aggregate(tokens, start, step, lambda acc: acc["done"])
+
+
+def numbers_as_strings(text: Column) -> Column:
+    """The JSON document with every number in quotes, so that parsing keeps its text as written."""
+    return F.regexp_replace(text, rf'\G((?:[^"0-9-]++|{STRING_TOKEN})*+)({NUMBER_TOKEN})', '$1"$2"')
 
 
 def element_texts(text: Column, array: Column) -> Column:
@@ -121,17 +127,16 @@ def element_texts(text: Column, array: Column) -> Column:
 
     Strings give their unescaped content, numbers their text as written,
     literals ``true``/``false``, JSON null a null element, and nested arrays or
-    objects their compact JSON text.
+    objects their JSON text without white space.
     """
     flat = F.forall(array, lambda x: ~F.coalesce(kind(x).rlike("^(ARRAY|OBJECT)"), F.lit(False)))
-    tokens = F.when(flat, scalar_tokens(text)).otherwise(top_level_tokens(text))
+    tokens = F.when(flat, scalar_tokens(text)).otherwise(top_level_texts(text))
 
     def one(x: Column, i: Column) -> Column:
         k = kind(x)
         return (F.when(k == "STRING", F.try_variant_get(x, "$", "string"))
                 .when(k == "VOID", F.lit(None).cast("string"))
-                .when(k.rlike(NUMBER_KIND), F.get(tokens, i))
-                .when(k.rlike("^(ARRAY|OBJECT)"), F.to_json(x))
+                .when(k.rlike(NUMBER_KIND) | k.rlike("^(ARRAY|OBJECT)"), F.get(tokens, i))
                 .otherwise(x.cast("string")))
 
     return F.when(array.isNotNull(), F.transform(array, one))

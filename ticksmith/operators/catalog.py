@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticksmith.functions.time import floor_time, parse_duration_us
-from ticksmith.operators.history import bar_order_key
+from ticksmith.operators.history import trade_order
 
 KEY = ["exchange", "pair"]
 
@@ -51,13 +51,12 @@ def list_periods(bars: DataFrame) -> DataFrame:
 
 
 def ohlcv_bars(trades: DataFrame, period_minutes: int = 1) -> DataFrame:
-    """Epoch-aligned OHLCV bars: first/last price by (ts, seq), extremes, exact volume, count.
+    """Epoch-aligned OHLCV bars: first/last price by (ts, seq, trade_id), extremes, exact volume, count.
 
-    One hash aggregate with map-side partial aggregation per (exchange, pair, bar).
+    One aggregate with map-side partial aggregation per (exchange, pair, bar).
     """
     step = parse_duration_us(f"{period_minutes} minutes")
-    k = bar_order_key(F.col("ts"), F.col("seq"))
-    keyed = trades.withColumn("_bar", floor_time(F.col("ts"), step)).withColumn("_k", k)
+    keyed = trades.withColumn("_bar", floor_time(F.col("ts"), step)).withColumn("_k", trade_order())
     bars = keyed.groupBy(*KEY, "_bar").agg(
         F.min_by("price", "_k").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
         F.max_by("price", "_k").alias("close"), F.sum("size").alias("volume"),

@@ -24,6 +24,7 @@ UNPARSABLE_BODY = "unparsable_body"
 ERROR_RESPONSE = "error_response"
 MISSING_RESULT = "missing_result"
 NO_USABLE_ROWS = "no_usable_rows"
+NO_INTERVAL = "no_interval"
 NOT_AN_OBJECT = "not_an_object"
 NO_TIME = "no_time"
 BAD_TIME = "bad_time"
@@ -36,16 +37,21 @@ def _object(text: Column) -> Column:
     return F.when(F.coalesce(text.rlike(OBJECT_TEXT), F.lit(False)), J.parse_variant(text))
 
 
+def _pair_rows(doc: Column) -> Column:
+    """The list under the poll's own pair in a parsed body."""
+    result = F.try_variant_get(doc, "$.result", "map<string,variant>")
+    return F.try_variant_get(F.element_at(result, F.col("pair")), "$", "array<variant>")
+
+
 def parsed_polls(polls: DataFrame) -> DataFrame:
     """Add ``doc`` (the body object), ``errors`` (its error list) and ``rows`` (the list under
     the poll's own pair) plus ``poll_reason``: null when the poll may yield rows."""
     staged = polls.withColumn("doc", _object(F.col("body")))
-    result = F.try_variant_get(F.col("doc"), "$.result", "map<string,variant>")
     staged = staged.select(
         "*",
         F.try_variant_get(F.col("doc"), "$.error", "array<variant>").alias("errors"),
         J.kind(F.try_variant_get(F.col("doc"), "$.error", "variant")).alias("_error_kind"),
-        F.try_variant_get(F.element_at(result, F.col("pair")), "$", "array<variant>").alias("rows"),
+        _pair_rows(F.col("doc")).alias("rows"),
     )
     error_free = F.col("_error_kind").isNull() | (F.col("_error_kind") == "VOID") | \
         (F.coalesce(F.size("errors"), F.lit(-1)) == 0)
@@ -56,12 +62,21 @@ def parsed_polls(polls: DataFrame) -> DataFrame:
     return once(staged.withColumn("poll_reason", reason).drop("_error_kind"))
 
 
-def _poll_elements(polls: DataFrame) -> DataFrame:
-    """One row per element of each valid poll's list, with ``pos`` and the element array ``e``."""
+def _poll_elements(polls: DataFrame, keep_texts: bool = False) -> DataFrame:
+    """One row per element of each valid poll's list, with ``pos`` and the element array ``e``.
+
+    With ``keep_texts``, ``written`` holds the element's values as texts, numbers as written.
+    """
     valid = polls.where(F.col("poll_reason").isNull())
-    exploded = valid.select(*[c for c in polls.columns if c not in ("doc", "errors", "rows", "body")],
-                            F.posexplode("rows").alias("pos", "element"))
-    return exploded.withColumn("e", F.try_variant_get(F.col("element"), "$", "array<variant>"))
+    kept = [c for c in polls.columns if c not in ("doc", "errors", "rows", "body")]
+    if not keep_texts:
+        exploded = valid.select(*kept, F.posexplode("rows").alias("pos", "element"))
+        return exploded.withColumn("e", F.try_variant_get(F.col("element"), "$", "array<variant>"))
+    written = _pair_rows(J.parse_variant(J.numbers_as_strings(F.col("body"))))
+    exploded = valid.withColumn("written", written).select(
+        *kept, F.posexplode(F.arrays_zip("rows", "written")).alias("pos", "element"))
+    return exploded.select(*kept, "pos", F.try_variant_get(F.col("element.rows"), "$", "array<variant>").alias("e"),
+                           F.try_variant_get(F.col("element.written"), "$", "array<string>").alias("written"))
 
 
 def _typed_elements(df: DataFrame, n: int) -> DataFrame:
@@ -81,11 +96,6 @@ def _epoch_us(i: int) -> Column:
     return epoch_micros(seconds)
 
 
-def _price_text(i: int) -> Column:
-    """A price as received: the string's content, or the number's text."""
-    return F.coalesce(F.col(f"_s{i}"), F.try_variant_get(F.col(f"_e{i}"), "$", "string"))
-
-
 def spread_poll_quotes(polls: DataFrame, keep_texts: bool = False) -> DataFrame:
     """Quote rows of valid Spread polls: poll_id, pos, exchange, pair, ts, bid, ask.
 
@@ -93,12 +103,12 @@ def spread_poll_quotes(polls: DataFrame, keep_texts: bool = False) -> DataFrame:
     a JSON number of epoch seconds, then two decimal numbers (strings or numbers).
     """
     spread = parsed_polls(polls.where(F.col("method") == "Spread"))
-    elements = _typed_elements(_poll_elements(spread), 3)
+    elements = _typed_elements(_poll_elements(spread, keep_texts), 3)
+    texts = [F.get("written", i).alias(name) for i, name in ((1, "bid_text"), (2, "ask_text"))] if keep_texts else []
     rows = elements.select(
         "poll_id", F.col("pos").cast("int").alias("pos"), "exchange", "pair", "requested_at",
         (F.size("e") >= 3).alias("_long"), _epoch_us(0).alias("ts_us"),
-        _dec(1).alias("bid"), _dec(2).alias("ask"),
-        _price_text(1).alias("bid_text"), _price_text(2).alias("ask_text"),
+        _dec(1).alias("bid"), _dec(2).alias("ask"), *texts,
     )
     rows = once(rows).where(F.coalesce(F.col("_long"), F.lit(False)) & F.col("ts_us").isNotNull()
                             & F.col("bid").isNotNull() & F.col("ask").isNotNull())
@@ -119,21 +129,37 @@ def poll_errors(polls: DataFrame) -> DataFrame:
                            text.alias("error"))
 
 
-def poll_rejects(polls: DataFrame, method: str) -> DataFrame:
-    """Polls of ``method`` that yield no row: source, source_id and reason."""
+def poll_rejects(polls: DataFrame, method: str, accepted: DataFrame) -> DataFrame:
+    """Polls of ``method`` that yield no row: source, source_id and reason.
+
+    ``accepted`` has the ``poll_id`` of every row that polls of the method gave.
+    """
     parsed = parsed_polls(polls.where(F.col("method") == method))
-    return parsed.where(F.col("poll_reason").isNotNull()).select(
-        F.lit("poll").alias("source"), F.col("poll_id").alias("source_id"), F.col("poll_reason").alias("reason"))
+    no_interval = (F.col("method") == "OHLC") & F.col("interval_min").isNull()
+    judged = parsed.select("poll_id", F.coalesce("poll_reason", F.when(no_interval, NO_INTERVAL)).alias("reason"))
+    used = accepted.select(F.col("poll_id").alias("used_id"), F.lit(True).alias("used")).distinct()
+    return judged.join(used, F.col("poll_id").eqNullSafe(F.col("used_id")), "left") \
+        .where(F.col("reason").isNotNull() | F.col("used").isNull()) \
+        .select(F.lit("poll").alias("source"), F.col("poll_id").alias("source_id"),
+                F.coalesce("reason", F.lit(NO_USABLE_ROWS)).alias("reason"))
+
+
+def _value_text(i: int) -> Column:
+    """A number or a string of plain digits as it stands in the element."""
+    text = F.get("written", i)
+    return F.when(F.col(f"_k{i}") == "STRING", F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)
 
 
-def candle_revisions(polls: DataFrame) -> DataFrame:
+def candle_revisions(polls: DataFrame, keep_texts: bool = False) -> DataFrame:
     """Every well-formed bar element of valid OHLC polls with its poll and position.
 
     Elements are ``[bar_start, open, high, low, close, vwap, volume, count]`` with a
-    numeric bar start, decimal prices and volume, and an integer count.
+    numeric bar start, decimal prices and volume, and an integer count. With
+    ``keep_texts``, ``values_json`` holds the eight values as received.
     """
     ohlc = parsed_polls(polls.where((F.col("method") == "OHLC") & F.col("interval_min").isNotNull()))
-    elements = _typed_elements(_poll_elements(ohlc), 8)
+    elements = _typed_elements(_poll_elements(ohlc, keep_texts), 8)
+    texts = [F.concat_ws(",", *map(_value_text, range(8))).alias("values_json")] if keep_texts else []
     count_ok = F.col("_k7").isin("BIGINT", "INT", "SMALLINT", "TINYINT")
     rows = elements.select(
         "poll_id", F.col("pos").cast("int").alias("pos"), "exchange", "pair", "interval_min", "requested_at",
@@ -141,7 +167,7 @@ def candle_revisions(polls: DataFrame) -> DataFrame:
         _dec(1).alias("open"), _dec(2).alias("high"), _dec(3).alias("low"), _dec(4).alias("close"),
         _dec(5).alias("vwap"), _dec(6, "decimal(30,8)").alias("volume"),
         F.when(count_ok, F.try_variant_get(F.col("_e7"), "$", "bigint")).alias("n_trades"),
-        F.array_join(F.transform(F.slice(F.col("e"), 1, 8), lambda x: F.to_json(x)), ",").alias("values_json"),
+        *texts,
     )
     required = ["ts_us", "open", "high", "low", "close", "vwap", "volume", "n_trades"]
     ok = F.coalesce(F.col("_long"), F.lit(False))

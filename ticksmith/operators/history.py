@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticksmith.functions.time import micros, utc_instant
+from ticksmith.functions.time import utc_instant
 
 LEVEL_TYPE = "array<struct<price:decimal(20,8),size:decimal(20,8)>>"
 
@@ -87,8 +87,6 @@ def latest_by(df: DataFrame, key: list[str], first: str, rest: list[str]) -> Dat
     return tied.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def bar_order_key(ts: Column, seq: Column) -> Column:
-    """(ts, seq) packed in one ``decimal(38,0)`` so first/last-by stays a hash aggregate."""
-    shifted = seq.cast("decimal(38,0)") + F.lit("9223372036854775808").cast("decimal(38,0)")
-    return (micros(ts).cast("decimal(38,0)") * F.lit("100000000000000000000").cast("decimal(38,0)")
-            + shifted).cast("decimal(38,0)")
+def trade_order() -> Column:
+    """The order of a pair's trades: by time, sequence number, then trade id."""
+    return F.struct("ts", "seq", "trade_id")

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticksmith.functions.topics import topic_name as topic_name_expr
+from ticksmith.operators import cursor as C
 from ticksmith.operators import feeds as FD
 from ticksmith.session import fresh_dir
 from ticksmith.sources import read_table
-from ticksmith.streaming.state import VersionedTable
+from ticksmith.streaming.state import InputTable, VersionedTable
+
+
+def input_name(root: str) -> str:
+    """The name under which records of a data folder are published unless the caller gives one."""
+    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
 
 
 def polls(spark: SparkSession, root: str) -> DataFrame:
@@ -73,12 +81,12 @@ def candle_ingest(spark: SparkSession, root: str, out_dir: str | None = None) ->
     version = table.latest(spark)
     if version is not None:
         bars = table.read(spark, version, bars.schema).unionByName(bars)
-    table.write(newest_revisions(bars), 0 if version is None else version + 1)
+    table.write(newest_revisions(bars), table.next_version(spark))
     return table.read(spark).drop("requested_at", "pos")
 
 
 def candle_feed_records(spark: SparkSession, root: str) -> DataFrame:
-    revisions = FD.candle_revisions(polls(spark, root))
+    revisions = FD.candle_revisions(polls(spark, root), keep_texts=True)
     pair_json = F.regexp_replace(F.to_json(F.array(F.col("pair"))), r"^\[|\]$", "")
     return revisions.select(
         "poll_id", "pos",
@@ -88,18 +96,19 @@ def candle_feed_records(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def candle_feed_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def candle_feed_ingest(spark: SparkSession, root: str, out_dir: str | None = None, name: str | None = None) -> DataFrame:
     """Every bar revision of OHLC polls as a keyed record on its interval topic.
 
     Records go to a folder partitioned by topic; polls that yield nothing go to
-    a rejects table with their reason.
+    a rejects table with their reason. Both keep the rows of earlier inputs;
+    those published under the same ``name`` (by default the data folder's) are
+    replaced. Returned are the records of all inputs.
     """
-    out_dir = out_dir or fresh_dir(spark, "candle-feed")
-    p = polls(spark, root)
-    FD.poll_rejects(p, "OHLC").write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    candle_feed_records(spark, root).write.mode("overwrite").partitionBy("topic").parquet(f"{out_dir}/records")
-    back = spark.read.parquet(f"{out_dir}/records")
-    return back.select("poll_id", "pos", "topic", "record_key", "value")
+    out_dir, name = out_dir or fresh_dir(spark, "candle-feed"), name or input_name(root)
+    records, rejects = InputTable(f"{out_dir}/records"), InputTable(f"{out_dir}/rejects")
+    records.write(candle_feed_records(spark, root), name, ("topic",))
+    rejects.write(FD.poll_rejects(polls(spark, root), "OHLC", records.read(spark, name)), name)
+    return records.read(spark).select("poll_id", "pos", "topic", "record_key", "value")
 
 
 def quote_feed_records(spark: SparkSession, root: str) -> DataFrame:
@@ -108,45 +117,49 @@ def quote_feed_records(spark: SparkSession, root: str) -> DataFrame:
     return FD.spread_record_value(union)
 
 
-def quote_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
+def quote_feed_rejects(spark: SparkSession, root: str, records: DataFrame) -> DataFrame:
+    """Polls and frames that gave none of ``records``, with a reason."""
+    accepted = records.where("source = 'poll'").select(F.col("source_id").alias("poll_id"))
     frame_rejects = FD.ticker_fields(frames(spark, root)).where(F.col("frame_reason").isNotNull()).select(
         F.lit("ticker").alias("source"), F.col("frame_id").alias("source_id"), F.col("frame_reason").alias("reason"))
-    return FD.poll_rejects(polls(spark, root), "Spread").unionByName(frame_rejects)
+    return FD.poll_rejects(polls(spark, root), "Spread", accepted).unionByName(frame_rejects)
 
 
-def quote_feed_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def quote_feed_ingest(spark: SparkSession, root: str, out_dir: str | None = None, name: str | None = None) -> DataFrame:
     """Whole ingest job: poll bodies and ticker frames into keyed spread records.
 
-    Writes the records partitioned by topic and a rejects table; the output
-    folder is overwritten, so a rerun over the same input writes the same records.
+    Writes the records partitioned by topic and a rejects table. Both keep the
+    rows of earlier inputs; those published under the same ``name`` (by default
+    the data folder's) are replaced, so a rerun adds nothing. Returned are the
+    records of all inputs.
     """
-    out_dir = out_dir or fresh_dir(spark, "quote-feed")
-    quote_feed_rejects(spark, root).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    out_dir, name = out_dir or fresh_dir(spark, "quote-feed"), name or input_name(root)
+    published, rejects = InputTable(f"{out_dir}/records"), InputTable(f"{out_dir}/rejects")
     order = ["topic", "record_key", "ts", "source_id", "source_pos"]
     records = quote_feed_records(spark, root)
-    records.repartitionByRange(*order).sortWithinPartitions(*order) \
-        .write.mode("overwrite").partitionBy("topic").parquet(f"{out_dir}/records")
-    back = spark.read.parquet(f"{out_dir}/records")
-    return back.select("source", "source_id", "source_pos", "topic", "record_key", "value", "exchange", "pair",
-                       "ts", "bid", "ask")
+    published.write(records.repartitionByRange(*order).sortWithinPartitions(*order), name, ("topic",))
+    rejects.write(quote_feed_rejects(spark, root, published.read(spark, name)), name)
+    return published.read(spark).select("source", "source_id", "source_pos", "topic", "record_key", "value", "exchange", "pair",
+                                        "ts", "bid", "ask")
 
 
-def keyed_topic_sink(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def keyed_topic_sink(spark: SparkSession, root: str, out_dir: str | None = None, name: str | None = None) -> DataFrame:
     """Publish quote records keyed by pair under their topic and read them back as bytes.
 
     Records are range-partitioned on (topic, key, ts, source_id, source_pos)
     and sorted within each file, so the files of a topic, in name order, hold
     every key's records in quote order; a busy key spans several consecutive
-    files instead of one oversized task.
+    files instead of one oversized task. Records of earlier inputs stay; those
+    published under the same ``name`` (by default the data folder's) are replaced.
     """
-    out_dir = out_dir or fresh_dir(spark, "topic-sink")
+    sink_table = InputTable(out_dir or fresh_dir(spark, "topic-sink"))
     records = quote_feed_records(spark, root)
     sink = records.select("topic", F.col("record_key").cast("binary").alias("key"),
                           F.col("value").cast("binary").alias("value"), "ts", "source_id", "source_pos")
     order = ["topic", "key", "ts", "source_id", "source_pos"]
-    sink.repartitionByRange(*order).sortWithinPartitions(*order).drop("ts", "source_id", "source_pos") \
-        .write.mode("overwrite").partitionBy("topic").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("topic", "key", "value")
+    ordered = sink.repartitionByRange(*order).sortWithinPartitions(*order).drop("ts", "source_id", "source_pos")
+    sink_table.write(ordered, name or input_name(root), ("topic",))
+    return sink_table.read(spark).select("topic", "key", "value")
 
 
 def topic_name(spark: SparkSession, root: str) -> DataFrame:
@@ -162,12 +175,15 @@ CURSOR_TOPIC = "Kestrel_Spread"
 def incremental_cursor(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Poll rows newer than the feed cursor, advancing the cursor poll by poll.
 
-    Writes the advanced cursor table (one row per topic and pair) under
-    ``out_dir`` and returns the kept rows.
+    Writes the advanced cursor table (one row per topic and pair) as a new
+    version in ``out_dir`` and returns the kept rows. A run starts from the
+    newest version there, the first one from the ``feed_cursors`` table.
     """
-    from ticksmith.operators import cursor as C
-    out_dir = out_dir or fresh_dir(spark, "cursors")
+    table = VersionedTable(out_dir or fresh_dir(spark, "cursors"))
     quotes = FD.spread_poll_quotes(polls(spark, root), keep_texts=True)
     cursors = read_table(spark, root, "feed_cursors")
-    C.advanced_cursors(quotes, cursors, CURSOR_TOPIC).write.mode("overwrite").parquet(out_dir)
+    version = table.latest(spark)
+    if version is not None:
+        cursors = table.read(spark, version, cursors.schema)
+    table.write(C.advanced_cursors(quotes, cursors, CURSOR_TOPIC), table.next_version(spark))
     return C.incremental_rows(quotes, cursors.where(F.col("topic") == CURSOR_TOPIC))

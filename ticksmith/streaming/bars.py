@@ -3,7 +3,7 @@
 A streaming aggregation keyed by (exchange, pair, bar start) keeps each bar's
 partial aggregates in Spark's checkpointed state store: counts and volumes add,
 extremes take max and min, open and close take the first and last trade by
-(ts, seq). In update mode each micro-batch emits only the bars it changed,
+(ts, seq, trade_id). In update mode each micro-batch emits only the bars it changed,
 which are appended to an update log (idempotent per batch id); the final bars
 are the log compacted to the newest row per bar. A trade received hours late
 still lands in its own bar.
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksmith.functions.time import floor_time
-from ticksmith.operators.history import bar_order_key
+from ticksmith.operators.history import trade_order
 from ticksmith.schemas import TRADES
 from ticksmith.streaming.common import drop_redeliveries, state_partitions
 from ticksmith.streaming.state import UpdateLog
@@ -31,8 +31,7 @@ def trade_stream(spark: SparkSession, source: str) -> DataFrame:
 
 
 def bar_aggregates(trades: DataFrame, period_us: int) -> DataFrame:
-    k = bar_order_key(F.col("ts"), F.col("seq"))
-    staged = trades.withColumn("_k", k).withColumn("_bar", floor_time(F.col("ts"), period_us))
+    staged = trades.withColumn("_k", trade_order()).withColumn("_bar", floor_time(F.col("ts"), period_us))
     return staged.groupBy("exchange", "pair", F.col("_bar").alias("ts")).agg(
         F.min_by("price", "_k").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
         F.max_by("price", "_k").alias("close"), F.sum("size").cast("decimal(30,8)").alias("volume"),

@@ -9,6 +9,8 @@ Plain Parquet has no MERGE, so streaming jobs write in two shapes:
 * ``VersionedTable``: small tables (one row per pair) are rewritten whole as
   ``<root>/batch=<id>``; readers take the newest complete version (one holding
   Spark's ``_SUCCESS`` marker), so a reader never sees a half-written table.
+
+Ingest jobs publish into an ``InputTable``, which keeps such versions per input.
 """
 
 from __future__ import annotations
@@ -54,6 +56,12 @@ class VersionedTable:
                     found.append(version)
         return sorted(found)
 
+    def next_version(self, spark: SparkSession) -> int:
+        """A number above every version that was ever begun."""
+        fs, root, _ = _fs(spark, self.root)
+        names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+        return max((int(name[len(PREFIX):]) + 1 for name in names if name.startswith(PREFIX)), default=0)
+
     def latest(self, spark: SparkSession, before: int | None = None) -> int | None:
         candidates = [v for v in self.versions(spark) if before is None or v < before]
         return candidates[-1] if candidates else None
@@ -65,14 +73,14 @@ class VersionedTable:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(self.path(version))
 
-    def write(self, df: DataFrame, version: int) -> None:
+    def write(self, df: DataFrame, version: int, partition_by: tuple[str, ...] = ()) -> None:
         """Write a version, then remove older versions that this object wrote earlier in this run.
 
         The newest ``retain`` versions stay, so a reader that picked a version
         just before this write can finish. Versions from other runs are never
         touched.
         """
-        df.write.mode("overwrite").parquet(self.path(version))
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(version))
         if version not in self._written:
             self._written.append(version)
         stale, self._written = self._written[:-self.retain], self._written[-self.retain:]
@@ -82,6 +90,29 @@ class VersionedTable:
                 fs.delete(jvm.org.apache.hadoop.fs.Path(self.path(old)), True)
 
 
+class InputTable:
+    """Rows of several inputs, each under a name of its own.
+
+    Writing an input again replaces its rows and no others: readers take the
+    newest complete version of every input. Nothing written earlier is deleted.
+    """
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def write(self, rows: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
+        table = VersionedTable(f"{self.root}/input={name}")
+        table.write(rows, table.next_version(rows.sparkSession), partition_by)
+
+    def read(self, spark: SparkSession, name: str | None = None) -> DataFrame:
+        """The rows of one input, or of all."""
+        fs, root, _ = _fs(spark, self.root)
+        folders = [f"input={name}"] if name else [status.getPath().getName() for status in fs.listStatus(root)]
+        tables = [VersionedTable(f"{self.root}/{folder}") for folder in folders]
+        newest = [table.path(version) for table in tables if (version := table.latest(spark)) is not None]
+        return spark.read.option("basePath", self.root).parquet(*newest)
+
+
 class UpdateLog:
     """An append-only log of changed rows, compacted on read to the newest row per key."""
 
