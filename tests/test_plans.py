@@ -35,3 +35,14 @@ def test_archive_reads_prune_dates(spark, sf001, scratch):
     assert "PartitionFilters: [" in text and "make_date" in text
     days = {r.day for r in archive.spread_stats(quotes_df, "2026-03-03", "2026-03-04").collect()}
     assert {str(d) for d in days} == {"2026-03-03"}
+
+
+def test_quote_history_is_not_shuffled_for_the_board(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        for df in (board.spread_board(spark, sf001), board.latest_quote(spark, sf001)):
+            text = plan_text(df)
+            assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

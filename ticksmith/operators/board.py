@@ -10,6 +10,7 @@ from ticksmith.operators.sequence import changed, with_previous
 from ticksmith.operators.spreads import (
     KEY, board_bound_us, board_columns, exact_mean, newest_windows, window_params, window_stats,
 )
+from ticksmith.session import staged
 
 BOARD_COLUMNS = ["exchange", "pair", "window_end", "bid", "ask", "spread", "avg_spread", "n_quotes", "below_avg"]
 
@@ -67,7 +68,8 @@ def board_with_flags(quotes: DataFrame, length="15 seconds", slide="5 seconds",
     ever aggregated.
     """
     length_us, slide_us = window_params(length, slide)
-    current = newest_windows(quotes, None, length_us, slide_us, distinct_on, board_bound_us(slide_us, as_of))
+    current = staged(newest_windows(quotes, None, length_us, slide_us, distinct_on, board_bound_us(slide_us, as_of)),
+                     "board-windows")
     bounds = current.select(*KEY, (F.col("_end") - F.lit(slide_us)).alias("_e"))
     previous = newest_windows(quotes, bounds, length_us, slide_us, distinct_on).select(
         *KEY, F.col("bid").alias("prev_bid"), F.col("ask").alias("prev_ask"),

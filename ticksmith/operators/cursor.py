@@ -2,7 +2,8 @@
 
 The running maximum over earlier polls is computed in two levels so that a
 busy pair is not windowed in one task: a window per (pair, day bucket) plus the
-maximum carried in from the pair's earlier buckets, found on a per-bucket table.
+maximum carried in from the pair's earlier buckets, found on a per-bucket table
+in the same way with wider buckets.
 """
 
 from __future__ import annotations
@@ -13,6 +14,20 @@ from pyspark.sql import functions as F
 from ticksmith.functions.time import MICROS_PER_DAY, floor_micros, micros
 
 
+#: Buckets of one width that make a bucket of the next.
+WIDEN = 4096
+
+
+def _max_of_earlier_buckets(maxima: DataFrame, key: list[str], bucket_us: int) -> DataFrame:
+    """``_carry``: greatest ``_bmax`` over the key's earlier buckets ``_b``, one row per bucket."""
+    wide = maxima.withColumn("_w", floor_micros(F.col("_b"), bucket_us * WIDEN))
+    within = F.max("_bmax").over(Window.partitionBy(*key, "_w").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
+    before = F.max("_wmax").over(Window.partitionBy(*key).orderBy("_w").rowsBetween(Window.unboundedPreceding, -1))
+    earlier = wide.groupBy(*key, "_w").agg(F.max("_bmax").alias("_wmax")).select(*key, "_w", before.alias("_before"))
+    return wide.withColumn("_within", within).join(earlier, [*key, "_w"], "left").select(
+        *key, "_b", F.greatest("_within", "_before").alias("_carry"))
+
+
 def max_before(df: DataFrame, key: list[str], order: list[str], value: str, time_col: str,
                bucket_us: int = MICROS_PER_DAY) -> DataFrame:
     """Add ``max_before``: greatest ``value`` over the key's rows strictly earlier in ``order``.
@@ -23,8 +38,7 @@ def max_before(df: DataFrame, key: list[str], order: list[str], value: str, time
     w = Window.partitionBy(*key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     staged = staged.withColumn("_within", F.max(value).over(w))
     per_bucket = staged.groupBy(*key, "_b").agg(F.max(value).alias("_bmax"))
-    wb = Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*key, "_b", F.max("_bmax").over(wb).alias("_carry"))
+    carry = _max_of_earlier_buckets(per_bucket, key, bucket_us)
     joined = staged.join(carry, [*key, "_b"], "left")
     return joined.withColumn("max_before", F.greatest("_within", "_carry")).drop("_b", "_within", "_carry")
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticksmith.functions.time import utc_instant
+from ticksmith.session import staged
 
 LEVEL_TYPE = "array<struct<price:decimal(20,8),size:decimal(20,8)>>"
 
@@ -78,10 +79,11 @@ def side_size(side: Column) -> Column:
 def latest_by(df: DataFrame, key: list[str], first: str, rest: list[str]) -> DataFrame:
     """Per key, the row greatest by (``first``, *``rest``).
 
-    A hash aggregate finds each key's greatest ``first``; only the rows tied at
-    it are then ranked, so no key's full history is ever sorted in one task.
+    A hash aggregate finds each key's greatest ``first``, staged with one row per
+    key; only the rows tied at it are then shuffled and ranked. Of exact copies
+    one is returned.
     """
-    newest = df.groupBy(*key).agg(F.max(first).alias("_max_first"))
+    newest = staged(df.groupBy(*key).agg(F.max(first).alias("_max_first")), "newest")
     tied = df.join(newest, key).where(F.col(first) == F.col("_max_first")).drop("_max_first")
     w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in rest])
     return tied.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

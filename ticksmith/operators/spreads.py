@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticksmith.functions.time import floor_micros, micros, parse_duration_us
+from ticksmith.session import staged
 
 KEY = ["exchange", "pair"]
 
@@ -57,15 +58,25 @@ def with_window_ends(df: DataFrame, length: str | int, slide: str | int, ts: str
 
 def window_stats(quotes: DataFrame, length: str | int = "15 seconds", slide: str | int = "5 seconds",
                  with_latest: bool = False) -> DataFrame:
-    """Per (exchange, pair, window_end): n_quotes, spread_sum and optionally the latest quote."""
-    expanded = with_window_ends(quotes, length, slide)
-    aggs = [F.count(F.lit(1)).alias("n_quotes"), F.sum("spread").alias("spread_sum")]
+    """Per (exchange, pair, window_end): n_quotes, spread_sum and optionally the latest quote.
+
+    Quotes are aggregated per slide interval first, so only one row per
+    interval, not every quote, is repeated for the windows that hold it.
+    """
+    slide_us = window_params(length, slide)[1]
+    timed = quotes.withColumn("_pane", F.timestamp_micros(floor_micros(micros(F.col("ts")), slide_us)))
+    latest = ["bid", "ask", "spread"] if with_latest else []
+    newest = []
     if with_latest:
-        k = quote_order_key(F.col("ts"), F.col("seq"), F.col("partition"))
-        expanded = expanded.withColumn("_k", k)
-        aggs += [F.max_by("bid", "_k").alias("bid"), F.max_by("ask", "_k").alias("ask"),
-                 F.max_by("spread", "_k").alias("spread")]
-    return expanded.groupBy(*KEY, "window_end").agg(*aggs)
+        timed = timed.withColumn("_k", quote_order_key(F.col("ts"), F.col("seq"), F.col("partition")))
+        newest = [F.max("_k").alias("_newest")]
+    panes = timed.groupBy(*KEY, "_pane").agg(
+        F.count(F.lit(1)).alias("n_quotes"), F.sum("spread").alias("spread_sum"), *newest,
+        *[F.max_by(c, "_k").alias(c) for c in latest])
+    total = panes.schema["spread_sum"].dataType
+    return with_window_ends(panes, length, slide, "_pane").groupBy(*KEY, "window_end").agg(
+        F.sum("n_quotes").alias("n_quotes"), F.sum("spread_sum").cast(total).alias("spread_sum"),
+        *[F.max_by(c, "_newest").alias(c) for c in latest])
 
 
 def spread_sum_count(quotes: DataFrame, length: str | int = "15 seconds",
@@ -104,9 +115,10 @@ def newest_windows(quotes: DataFrame, bounds: DataFrame | None, length_us: int,
     None the bound is global: ``before_us`` when given, else the first slide
     boundary after the newest quote, derived from the per-key maxima. The
     newest quote time below the bound fixes each key's window
-    ``_end = min(floor(bound), last window end holding that quote)``; only
-    quotes inside that window are then deduplicated and aggregated, so the
-    whole history is never shuffled. Returns KEY, ``_end``, n_quotes,
+    ``_end = min(floor(bound), last window end holding that quote)``. These
+    times are staged, one row per key, so the join with the quotes is planned
+    from their true size; only quotes inside the windows are then deduplicated
+    and aggregated, and the whole history is never shuffled. Returns KEY, ``_end``, n_quotes,
     spread_sum and the latest bid, ask and spread by (ts, seq, partition).
     """
     timed = quotes.withColumn("_us", micros(F.col("ts")))
@@ -114,9 +126,10 @@ def newest_windows(quotes: DataFrame, bounds: DataFrame | None, length_us: int,
         bounds = bounds.withColumn("_e", floor_micros(F.col("_e"), slide_us))
         below = timed.join(bounds, KEY).where(F.col("_us") < F.col("_e"))
         newest = below.groupBy(*KEY).agg(F.max("_us").alias("_newest"), F.max("_e").alias("_e"))
+        newest = staged(newest, "newest-quotes")
     else:
         scoped = timed if before_us is None else timed.where(F.col("_us") < F.lit(before_us))
-        newest = scoped.groupBy(*KEY).agg(F.max("_us").alias("_newest"))
+        newest = staged(scoped.groupBy(*KEY).agg(F.max("_us").alias("_newest")), "newest-quotes")
         if before_us is None:
             edge = newest.agg((floor_micros(F.max("_newest"), slide_us) + F.lit(slide_us)).alias("_e"))
         else:

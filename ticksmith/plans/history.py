@@ -18,12 +18,13 @@ from ticksmith.sources import read_table
 WEEK_START, WEEK_END = "2026-03-02", "2026-03-09"
 
 
-def symbol_quotes(spark: SparkSession, root: str, exchange: str | None, pair: str | None) -> DataFrame:
+def symbol_quotes(spark: SparkSession, root: str, exchange: str | None, pair: str | None,
+                  distinct: bool = True) -> DataFrame:
     """Decoded quotes of one symbol; the exchange reaches the scan as a topic predicate."""
     msgs = messages(spark, root)
     if exchange is not None:
         msgs = msgs.where(F.col("topic") == F.lit(f"{exchange}_Spread"))
-    return H.symbol(D.quote_spread(msgs), exchange, pair)
+    return H.symbol(D.quote_spread(msgs, distinct), exchange, pair)
 
 
 def quotes_history(spark: SparkSession, root: str, exchange: str = "Kestrel", pair: str = "XQRXZUSD",
@@ -121,7 +122,7 @@ def orderbook_top_levels(spark: SparkSession, root: str, n: int = 5) -> DataFram
 def quotes_current(spark: SparkSession, root: str, exchange: str | None = None,
                    pair: str | None = None) -> DataFrame:
     """The current quote of every symbol (or one), with its instrument's assets."""
-    current = latest_quote(symbol_quotes(spark, root, exchange, pair))
+    current = latest_quote(symbol_quotes(spark, root, exchange, pair, distinct=False))
     inst = read_table(spark, root, "instruments").select("exchange", "pair", "base_asset", "quote_asset") \
         .dropDuplicates(["exchange", "pair"])
     out = current.join(inst, ["exchange", "pair"], "left")
@@ -131,7 +132,7 @@ def quotes_current(spark: SparkSession, root: str, exchange: str | None = None,
 def orderbooks_current(spark: SparkSession, root: str, exchange: str | None = None,
                        pair: str | None = None) -> DataFrame:
     """The current book of every symbol (or one), sides exactly as stored."""
-    books = symbol_books(spark, root, exchange, pair)
+    books = H.symbol(read_table(spark, root, "orderbooks"), exchange, pair)
     current = H.latest_by(books, ["exchange", "pair"], "ts", ["seq", "book_id"])
     return current.select("exchange", "pair", "book_id", "ts", "bids", "asks")
 
