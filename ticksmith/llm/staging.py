@@ -1,18 +1,9 @@
-"""Intermediate tables in the shared folder, so lost executors cost one step at most."""
+"""Tables of a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticksmith.session import fresh_dir
-
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and continue from the written rows."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table of a data folder."""
