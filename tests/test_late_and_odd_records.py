@@ -12,6 +12,7 @@ from helpers import T, messages, raw_record, spread_record, ts
 from ticksmith.operators import decode as D
 from ticksmith.operators.catalog import ohlcv_bars
 from ticksmith.operators.spreads import exact_mean
+from ticksmith.operators.trading import market_order_cost
 from ticksmith.plans import feeds
 from ticksmith.schemas import TABLES
 from ticksmith.streaming.archive import read_ticks, run_archive
@@ -122,3 +123,14 @@ def test_trades_of_one_time_and_sequence_number_are_ordered_by_id(spark):
     rows = [(k, "Kestrel", "P", ts(T), 1, decimal.Decimal(k), decimal.Decimal(1), "BUY", ts(T)) for k in (2, 3, 1)]
     bar = ohlcv_bars(spark.createDataFrame(rows, TABLES["trades"])).first()
     assert (bar.open, bar.close) == (1, 3)
+
+
+def test_large_orders_take_worse_levels_and_thin_books_leave_them_unfilled(spark):
+    level = lambda price, size: (decimal.Decimal(price), decimal.Decimal(size))
+    book = (1, "Kestrel", "P", ts(T), 1, [level(9, 10), level(8, 0)], [level(20, 10), level(11, 10)])
+    one_sided = (2, "Kestrel", "P", ts(T), 2, [], [level(11, 10)])
+    books = spark.createDataFrame([book, book, one_sided], TABLES["orderbooks"])
+    got = {(r.side, r.order_size): (r.n_books, r.n_filled, r.avg_cost_bp) for r in market_order_cost(books, (110, 210)).collect()}
+    assert got["buy", 110][:2] == (1, 1) and abs(got["buy", 110][2] - 1000) < 1e-6
+    assert abs(got["buy", 210][2] - (210 / 15 / 10 - 1) * 10000) < 1e-6
+    assert got["sell", 110] == (1, 0, None)
