@@ -11,6 +11,7 @@ from helpers import T, messages, raw_record, spread_record, ts
 
 from ticksmith.operators import decode as D
 from ticksmith.operators.catalog import ohlcv_bars
+from ticksmith.operators.model import classifier_accuracy, next_return_classifier
 from ticksmith.operators.spreads import exact_mean
 from ticksmith.operators.trading import market_order_cost
 from ticksmith.plans import feeds
@@ -134,3 +135,14 @@ def test_large_orders_take_worse_levels_and_thin_books_leave_them_unfilled(spark
     assert got["buy", 110][:2] == (1, 1) and abs(got["buy", 110][2] - 1000) < 1e-6
     assert abs(got["buy", 210][2] - (210 / 15 / 10 - 1) * 10000) < 1e-6
     assert got["sell", 110] == (1, 0, None)
+
+
+def test_model_learns_a_direction_that_follows_the_last_return(spark):
+    # made-up bars whose next direction repeats the last one
+    rows = [("Kestrel", "P", 5, ts(T + 300 * k), int(k * k % 7 > 2), 0.01 if k * k % 7 > 2 else -0.01,
+             100.0, 100.0 + k % 3, 110.0, 90.0, 1.0, 50.0 + k % 5) for k in range(300)]
+    features = spark.createDataFrame(rows, (
+        "exchange string, pair string, interval_min int, ts timestamp, label int, ret_1 double, close double, ma_20 double, "
+        "bb_upper double, bb_lower double, atr_14 double, rsi_14 double"))
+    quality = classifier_accuracy(next_return_classifier(features)).first()
+    assert quality.n_test > 50 and quality.accuracy > 0.95 > quality.majority_share

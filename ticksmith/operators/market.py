@@ -143,7 +143,10 @@ def spread_percentiles(quotes: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def metric_correlation(quotes: DataFrame, bars: DataFrame, interval_min: int = 5) -> DataFrame:
-    """Per pair: Pearson correlation of a bar's mean spread with the next bar's return."""
+    """Per pair: Pearson correlation of a bar's mean spread with the next bar's return.
+
+    Pairs with bars of other intervals only have ``n_bars`` 0.
+    """
     step = interval_min * 60_000_000
     b = bars.where(F.col("interval_min") == interval_min).select(*KEY, "ts", "close")
     spreads = quotes.select(*KEY, floor_time(F.col("ts"), step).alias("ts"), "spread") \
@@ -160,4 +163,6 @@ def metric_correlation(quotes: DataFrame, bars: DataFrame, interval_min: int = 5
         F.stddev_pop(F.when(both, F.col("metric"))).alias("_sm"),
         F.stddev_pop(F.when(both, F.col("next_return"))).alias("_sr"))
     ok = (F.col("n_bars") >= 2) & (F.col("_sm") > 0) & (F.col("_sr") > 0) & ~F.isnan("_corr")
-    return agg.select(*KEY, "n_bars", F.when(ok, F.col("_corr")).alias("corr"))
+    found = agg.select(*KEY, "n_bars", F.when(ok, F.col("_corr")).alias("corr"))
+    return bars.select(*KEY).distinct().join(found, KEY, "left").select(
+        *KEY, F.coalesce("n_bars", F.lit(0)).cast("bigint").alias("n_bars"), "corr")

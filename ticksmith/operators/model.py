@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SERIES = ["exchange", "pair", "interval_min"]
 FEATURES = ["ret_1", "ma_gap", "bb_pos", "atr_rel", "rsi_14"]
 
 
@@ -33,13 +34,15 @@ def next_return_classifier(features: DataFrame, holdout: float = 0.2, max_iter:
     """Fit on the earlier bars, score the held-out later bars.
 
     Returns exchange, pair, interval_min, ts, label, prediction and
-    probability_up for every held-out bar with complete features.
+    probability_up for every held-out bar with complete features. The last
+    earlier bar of each series is left out, as its label is a held-out bar's return.
     """
     rows = model_inputs(features).dropna(subset=[*FEATURES, "label"])
     bounds = rows.agg(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi"))
     cut = bounds.select((F.col("hi") - (F.col("hi") - F.col("lo")) * F.lit(holdout)).alias("cut"))
     tagged = rows.crossJoin(F.broadcast(cut)).withColumn("is_test", F.unix_micros("ts") > F.col("cut"))
-    train = tagged.where(~F.col("is_test"))
+    earlier = tagged.where(~F.col("is_test"))
+    train = earlier.join(earlier.groupBy(*SERIES).agg(F.max("ts").alias("ts")), [*SERIES, "ts"], "left_anti")
     test = tagged.where(F.col("is_test"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),

@@ -115,7 +115,8 @@ agg AS (
            stddev_pop(ret) FILTER (WHERE metric IS NOT NULL AND ret IS NOT NULL) AS sr
     FROM x GROUP BY ALL
 )
-SELECT exchange, pair, n_bars, CASE WHEN n_bars >= 2 AND sm > 0 AND sr > 0 THEN c END AS corr FROM agg
+SELECT exchange, pair, coalesce(n_bars, 0) AS n_bars, CASE WHEN n_bars >= 2 AND sm > 0 AND sr > 0 THEN c END AS corr
+FROM (SELECT DISTINCT exchange, pair FROM final_bars) LEFT JOIN agg USING (exchange, pair)
 """
 
 FEATURE_TABLE = "WITH " + TRUE_RANGE_CTE + f""",
