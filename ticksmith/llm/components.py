@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, functions as F
 from ticksmith.session import staged
 
 
-
 def _linked_to_smallest(neighbours: DataFrame, keep) -> DataFrame:
     smallest = neighbours.groupBy("u").agg(F.min("v").alias("least")).withColumn("least", F.least("u", "least"))
     return neighbours.join(smallest, "u").where(keep).select(F.col("v").alias("u"), F.col("least").alias("v"))
