@@ -92,11 +92,11 @@ def test_repeated_lines_equal_brute_force(spark, rows):
         lines = [(i, line.strip(" \t")) for i, line in enumerate((text or "").split("\n")) if line.strip(" \t")]
         gone = set()
         for i in range(len(lines)):
-            end = next((j for j in range(i, len(lines)) if sum(len(WORD.findall(x)) for _, x in lines[i:j + 1]) >= least), None)
-            if end is not None:
-                run = tuple(x for _, x in lines[i:end + 1])
-                gone |= {j for j, _ in lines[i:end + 1]} if run in seen else set()
-                seen.add(run)
+            for end in range(i, len(lines)):
+                if sum(len(WORD.findall(x)) for _, x in lines[i:end + 1]) >= least:
+                    run = tuple(x for _, x in lines[i:end + 1])
+                    gone |= {j for j, _ in lines[i:end + 1]} if run in seen else set()
+                    seen.add(run)
         left = "\n".join(x for i, x in enumerate((text or "").split("\n")) if i not in gone)
         if not gone or WORD.search(left):
             want[k] = left if text is not None else None
@@ -105,6 +105,14 @@ def test_repeated_lines_equal_brute_force(spark, rows):
     assert {r.doc_id: r.text for r in found.collect()} == want
 
 
+def test_copies_go_with_their_short_last_lines(spark):
+    line = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    text = "\n".join([line("a", 10), line("b", 22), line("c", 93), line("d", 2), line("e", 3)])
+    rows = [(0, text), (1, text), (2, "own start\n" + text + "\nown end")]
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(spark, rows)).collect()} == {
+        0: text, 2: "own start\nown end"}
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert near_dup.near_duplicates(none).count() == 0

@@ -6,11 +6,14 @@ sorts the distinct pairs of neighbouring ranks once and gives each pair its
 place in that order. Suffixes whose first lines occur nowhere else are settled
 and leave early, so the work follows the repeated lines.
 
-A run counts as repeated when it has at least ``min_words`` words. The suffixes
-that begin with the same shortest such run form one interval of the suffix
-array (their common prefix is at least that long); two overlapping ranks name
-the interval. All its members but the first in (doc_id, line) order are later
-copies. Their union covers exactly the lines of maximal repeated runs.
+A run counts as repeated when it has at least ``min_words`` words. Compared are
+the shortest such run from each line on and the shortest one up to each line: a
+line of a longer repeated run lies in the run's first words, which the former
+covers, or ends one of the latter. The suffixes that begin with the same run form
+one interval of the suffix array (their common prefix is at least that long); two
+overlapping ranks name the interval. All its members but the first in (doc_id,
+line) order are later copies. Their union covers exactly the lines of maximal
+repeated runs.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from ticksmith.llm.staging import read_table
 from ticksmith.llm.textbytes import SPACE, blocks
 from ticksmith.session import staged
 
-LINES = "doc_id long, seq int, line_no int, line_key long, line_check long, span int"
+LINES = "doc_id long, seq int, line_no int, line_key long, line_check long, span int, longest int"
 
 
 def _lines(min_words: int):
@@ -43,12 +46,17 @@ def _lines(min_words: int):
                 start, stop = begin[first], end[last - 1]
                 seq = np.arange(len(rows)) - np.searchsorted(rows, rows)
                 reach = np.searchsorted(last, first + min_words)
-                inside = reach < np.searchsorted(rows, rows, side="right")
+                stop_row = np.searchsorted(rows, rows, side="right")
+                inside = reach < stop_row
                 span = np.where(inside, reach - np.arange(len(rows)) + 1, 0)
+                # Up to the line before the next start's reach, this start is the last one with enough words.
+                following = np.minimum(np.append(reach[1:], len(rows)), stop_row)
+                longest = np.where(inside, np.maximum(reach, following - 1) - np.arange(len(rows)) + 1, 0)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(ids[block.first + rows]), pa.array(seq, pa.int32()), pa.array(number, pa.int32()),
                     pa.array(block.hasher()(start, stop).view(np.int64)),
                     pa.array(block.hasher(kind=1)(start, stop).view(np.int64)), pa.array(span, pa.int32()),
+                    pa.array(longest, pa.int32()),
                 ], [field.split()[0] for field in LINES.split(", ")])
     return run
 
@@ -77,18 +85,21 @@ def repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     lines = staged(texts.mapInArrow(_lines(min_words), LINES), "lines")
-    suffixes = staged(_ranked(lines, "line_key", "line_check").select("doc_id", "seq", "line_no", "span", "rank"), "suffixes")
+    suffixes = staged(_ranked(lines, "line_key", "line_check").select(
+        "doc_id", "seq", "line_no", "span", "longest", "rank"), "suffixes")
     length, intervals = 1, []
     while True:
-        named = suffixes.where(F.col("span").between(length, 2 * length - 1))
+        named = suffixes.where((F.col("span") < 2 * length) & (F.col("longest") >= length)).withColumn("shortest", F.col("span"))
+        named = named.withColumn("span", F.explode(F.sequence(
+            F.greatest("shortest", F.lit(length)), F.least("longest", F.lit(2 * length - 1)))))
         ends = suffixes.select("doc_id", F.col("seq").alias("end_seq"), F.col("rank").alias("end_rank"))
         named = named.withColumn("end_seq", F.col("seq") + F.col("span") - length).join(ends, ["doc_id", "end_seq"])
-        intervals.append(named.select("doc_id", "seq", "line_no", "span", "rank", "end_rank"))
-        if suffixes.where(F.col("span") >= 2 * length).isEmpty():
+        intervals.append(named.select("doc_id", "seq", "line_no", "shortest", "span", "rank", "end_rank"))
+        if suffixes.where(F.col("longest") >= 2 * length).isEmpty():
             break
         doubled = suffixes.withColumn("next_rank", _ahead("rank", length)).where("next_rank is not null")
         suffixes = staged(_ranked(doubled.withColumnRenamed("rank", "this_rank"), "this_rank", "next_rank").select(
-            "doc_id", "seq", "line_no", "span", "rank"), "suffixes")
+            "doc_id", "seq", "line_no", "span", "longest", "rank"), "suffixes")
         length *= 2
     members = intervals[0]
     for further in intervals[1:]:
@@ -97,7 +108,8 @@ def repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFrame:
     firsts = members.groupBy("span", "rank", "end_rank").agg(
         F.min(F.struct("doc_id", "seq", "line_no")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     later = members.join(firsts, ["span", "rank", "end_rank"]).where("doc_id <> first.doc_id or seq <> first.seq")
-    covered = later.select("doc_id", "seq", "first", F.explode(F.sequence(F.lit(0), F.col("span") - 1)).alias("offset"))
+    added = F.when(F.col("span") > F.col("shortest"), F.col("span") - 1).otherwise(0)
+    covered = later.select("doc_id", "seq", "first", F.explode(F.sequence(added, F.col("span") - 1)).alias("offset"))
     named = covered.groupBy("doc_id", (F.col("seq") + F.col("offset")).alias("seq")).agg(
         F.max(F.struct("seq", "offset", "first")).alias("run"))
     return named.join(lines.select("doc_id", "seq", "line_no"), ["doc_id", "seq"]).select(
