@@ -78,6 +78,16 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_with_every_fifth_word_replaced(spark):
+    item = [f"w{k}" for k in range(40)]
+    edited = [f"other{k}" if k % 5 == 4 else word for k, word in enumerate(item)]
+    docs = texts(spark, [" ".join(["before"] * 60 + edited + ["after"] * 60), " ".join(item[:12] + ["after"] * 60)])
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = benchmark_matches(docs, items).collect()
+    assert [(r.doc_id, r.item_id, r.first_word, r.last_word) for r in found] == [(0, 7, 60, 98)]
+    assert found[0].score == (32 - 7 * 0.5) / 40
+
+
 def test_scores_of_documents_without_labels_in_training(spark):
     rng = random.Random(3)
     good, bad = [f"g{k}" for k in range(60)], [f"b{k}" for k in range(60)]

@@ -1,10 +1,11 @@
 """Search for benchmark items in training documents by seeds and local alignment.
 
-The rarer half of each item's word n-grams are its seeds. A document passage
-around a seed is aligned with the item word by word (Smith-Waterman), so copies
-with replaced, missing or added words are found too. Items are taken in blocks
-of bounded size; every block is compared with all documents where they are, so
-no document is shuffled.
+Every word n-gram of an item is a seed, however common it is: an edited copy may
+keep only common ones. A document passage around a seed that shares enough words
+with the item is aligned with it word by word (Smith-Waterman), so copies with
+replaced, missing or added words are found too. Items are taken in blocks of
+bounded size; every block is compared with all documents where they are, so no
+document is shuffled.
 """
 
 from __future__ import annotations
@@ -20,10 +21,17 @@ from ticksmith.llm.textbytes import PUNCTUATION, blocks, windows
 
 #: Items compared with the documents at a time: bounds what a task and the driver hold.
 BLOCK_ITEMS = 5000
+#: Seed places and passages handled at a time (the seeds of one document stay together).
+SEED_PLACES, PASSAGES = 1 << 20, 1 << 14
 MISMATCH, GAP = 0.5, 0.5
 MATCHES = "doc_id long, item_id long, score double, first_word int, last_word int"
 
 
+def ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``first`` to ``first + size - 1`` of every range, one range after the other."""
+    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class Items:
     """One block of benchmark items: word hashes, and seeds in sorted order."""
 
@@ -43,16 +51,25 @@ class Items:
         keys, item, at = (np.concatenate(x) for x in (keys, item, at))
         order = np.argsort(keys, kind="stable")
         self.keys, self.item, self.at = keys[order], item[order], at[order]
-
-    def keep_rarer_half(self, counts: np.ndarray) -> None:
-        """Drop the seeds that occur more often than the median seed of their item."""
-        median = np.zeros(len(self.ids))
-        order = np.lexsort((counts, self.item))
-        starts = np.searchsorted(self.item[order], np.arange(len(self.ids) + 1))
-        filled = starts[1:] > starts[:-1]
-        median[filled] = counts[order][((starts[:-1] + starts[1:] - 1) // 2)[filled]]
-        rare = counts <= median[self.item]
-        self.keys, self.item, self.at = self.keys[rare], self.item[rare], self.at[rare]
+        self.vocabulary, self.codes = np.unique(np.concatenate(self.words), return_inverse=True)
+        self.sizes = np.array([len(words) for words in self.words])
+        self.first = np.cumsum(self.sizes) - self.sizes
+
+    def shared_words(self, words: np.ndarray, item: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """How many words of each ``item`` occur in its passage ``words[start:stop]``."""
+        code = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
+        known = np.flatnonzero(self.vocabulary[code] == words)
+        step = len(words) + 1
+        places = np.append(np.sort(code[known] * step + known), np.iinfo(np.int64).max)
+        counts = []
+        for k in range(0, len(item), PASSAGES):
+            part = slice(k, k + PASSAGES)
+            sizes = self.sizes[item[part]]
+            passage = np.repeat(np.arange(len(sizes)), sizes)
+            word = self.codes[ranges(self.first[item[part]], sizes)] * step
+            found = places[np.searchsorted(places, word + start[part][passage])] < word + stop[part][passage]
+            counts.append(np.bincount(passage[found], minlength=len(sizes)))
+        return np.concatenate(counts)
 
 
 def align(passage: np.ndarray, item: np.ndarray) -> tuple[float, int]:
@@ -71,23 +88,6 @@ def align(passage: np.ndarray, item: np.ndarray) -> tuple[float, int]:
     return best, stop
 
 
-def _counted(items: Items, seed_words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = np.unique(items.keys)
-        counts = np.zeros(len(seeds) + 1, np.int64)
-        for batch in batches:
-            for block in blocks(batch.column(0)):
-                begin, end, rows = block.tokens(PUNCTUATION)
-                keys, _ = windows(block.hasher(lower=True)(begin, end), rows, seed_words)
-                place = np.searchsorted(seeds, keys)
-                found = place < len(seeds)
-                found[found] = seeds[place[found]] == keys[found]
-                counts += np.bincount(place[found], minlength=len(counts))
-        hit = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seeds[hit].view(np.int64)), pa.array(counts[hit])], ["seed", "n"])
-    return run
-
-
 def _matched(items: Items, seed_words: int, min_score: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,28 +100,30 @@ def _matched(items: Items, seed_words: int, min_score: float):
                 keys, at = windows(words, rows, seed_words)
                 low, high = (np.searchsorted(items.keys, keys, side=side) for side in ("left", "right"))
                 hit = np.flatnonzero(high > low)
-                times = (high - low)[hit]
-                seed = np.repeat(low[hit] - np.cumsum(times) + times, times) + np.arange(times.sum())
-                at, item = np.repeat(at[hit], times), items.item[seed]
-                shift = at - items.at[seed]
-                order = np.lexsort((shift, item, rows[at]))
-                row, item, shift = rows[at][order], item[order], shift[order]
-                apart = np.flatnonzero((np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(shift) > seed_words)) + 1
+                total, row = np.cumsum((high - low)[hit]), rows[at[hit]]
+                part = total[np.searchsorted(row, row)] // SEED_PLACES
                 best: dict[tuple[int, int], tuple[float, int, int]] = {}
-                for a, b in zip(np.concatenate([[0], apart]), np.concatenate([apart, [len(row)]])):
-                    if a == b:
-                        continue
-                    r, k, wanted = row[a], item[a], items.words[item[a]]
-                    margin = len(wanted) // 4 + seed_words
-                    start = max(cuts[r], shift[a] - margin)
-                    passage = words[start:min(cuts[r + 1], shift[b - 1] + len(wanted) + margin)]
-                    if np.isin(wanted, passage).sum() < min_score * len(wanted):
-                        continue
-                    score, stop = align(passage, wanted)
-                    score /= len(wanted)
-                    if score >= min_score and score > best.get((r, k), (0,))[0]:
-                        back = align(passage[:stop][::-1], wanted[::-1])[1]
-                        best[r, k] = score, start + stop - back - cuts[r], start + stop - 1 - cuts[r]
+                for some in np.split(hit, np.flatnonzero(np.diff(part)) + 1) if len(hit) else ():
+                    times = (high - low)[some]
+                    seed, place = ranges(low[some], times), np.repeat(at[some], times)
+                    item, shift = items.item[seed], place - items.at[seed]
+                    order = np.lexsort((shift, item, rows[place]))
+                    row, item, shift = rows[place][order], item[order], shift[order]
+                    apart = np.flatnonzero((np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(shift) > seed_words)) + 1
+                    a, b = np.append(0, apart), np.append(apart, len(row)) - 1
+                    row, item = row[a], item[a]
+                    size = items.sizes[item]
+                    margin = size // 4 + seed_words
+                    start = np.maximum(cuts[row], shift[a] - margin)
+                    end = np.minimum(cuts[row + 1], shift[b] + size + margin)
+                    near = np.flatnonzero(items.shared_words(words, item, start, end) >= min_score * size)
+                    for r, k, first, last in zip(row[near], item[near], start[near], end[near]):
+                        passage, wanted = words[first:last], items.words[k]
+                        score, stop = align(passage, wanted)
+                        score /= len(wanted)
+                        if score >= min_score and score > best.get((r, k), (0,))[0]:
+                            back = align(passage[:stop][::-1], wanted[::-1])[1]
+                            best[r, k] = score, first + stop - back - cuts[r], first + stop - 1 - cuts[r]
                 out += [(ids[block.first + r], items.ids[k], *found) for (r, k), found in best.items()]
             columns = list(zip(*out)) or [()] * 5
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.int32())
@@ -149,9 +151,6 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, seed_words: in
     for part in range(parts):
         rows = asked.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         items = Items([r[0] for r in rows], [r[1] for r in rows], seed_words)
-        counts = texts.select("text").mapInArrow(_counted(items, seed_words), "seed long, n long").groupBy("seed").agg(F.sum("n"))
-        seen = dict(counts.collect())
-        items.keep_rarer_half(np.array([seen.get(int(key), 0) for key in items.keys.view(np.int64)], np.int64))
         found = found.union(texts.mapInArrow(_matched(items, seed_words, min_score), MATCHES))
     return found
 
