@@ -40,6 +40,13 @@ def test_quality_rules(spark):
     assert cleaned[1].text == own(1) and cleaned[1].n_chars == len(own(1)) and cleaned[14].text.startswith("Home")
 
 
+def test_lines_of_near_copies_are_not_frequent(spark):
+    lines = [" ".join(f"l{k}x{i}" for i in range(6)) for k in range(20)]
+    rows = [(k, "\n".join(lines + [f"edited {k}"]), "a") for k in range(12)]
+    judged = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_documents=5).collect()
+    assert len(judged) == 12 and all(r.kept and r.removed_lines == [] for r in judged)
+
+
 def test_url_filters(spark):
     urls = ["https://a.Example.NET/en/1?x=/fr/", "http://net/x", "http://notnet/x", "http://b.org/fr/#a", "http://b.org/fr",
             "https://example.com/de/", "https://x.cheap-pills.org/", None, "no scheme", "http://a.net", "http://net/x"]

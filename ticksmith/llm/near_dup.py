@@ -60,7 +60,7 @@ def _signed(shingle_words: int):
                     others.append(np.bitwise_xor.reduce(mix(shingles + U64(1))))
                     if len(shingles):
                         signatures.append(minmax_signature(shingles))
-                bands = _band_hashes(np.array(signatures).reshape(-1, BANDS * ROWS)).view(np.int64)
+                bands = _band_hashes(np.array(signatures, U64).reshape(-1, BANDS * ROWS)).view(np.int64)
                 counts = np.where(np.array(sizes) > 0, BANDS, 0)
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([

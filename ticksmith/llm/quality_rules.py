@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ticksmith.llm.cut_lines import without_lines
+from ticksmith.llm.near_dup import near_duplicates
 from ticksmith.llm.staging import read_table
 from ticksmith.llm.textbytes import SPACE, U64, blocks, lists, mix, windows
 from ticksmith.session import staged
@@ -22,7 +23,7 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 WINDOW = 5
 
 MEASURES = ("doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-            "n_repeat_words long, text_key long, line_no array<int>, line_key array<long>, line_words array<int>")
+            "n_repeat_words long, line_no array<int>, line_key array<long>, line_words array<int>")
 
 
 def _per_row(values: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
@@ -82,7 +83,6 @@ def _measured(max_line_words: int):
                     _per_row(None, rows, n), _per_row(characters[end] - characters[begin], rows, n),
                     _per_row(None, np.searchsorted(block.ends, symbols, side="right"), n),
                     _per_row(again, line_rows[filled], n), _per_row(covered, rows, n),
-                    pa.array(exact(block.starts, block.ends).view(np.int64)),
                     lists(np.split(number, cuts), pa.int32()), lists(np.split(line_keys, cuts), pa.int64()),
                     lists(np.split(n_words[short], cuts), pa.int32()),
                 ], [field.split()[0] for field in MEASURES.split(", ")])
@@ -98,20 +98,21 @@ def judge_documents(documents: DataFrame, host: str = "source", max_documents: i
     the text, or with less than ``min_left_percent`` of their words left once
     the frequent lines of their host are removed. A line (A-Z folded, outer
     white space dropped, at most ``max_line_words`` words) is frequent when
-    more than ``max_documents`` different texts of the host contain it; exact
-    copies of a text count once. ``removed_lines`` lists the numbers of the
+    more than ``max_documents`` different texts of the host contain it; a text and
+    its near copies count once. ``removed_lines`` lists the numbers of the
     removed lines. Null and blank texts have no words and are rejected; rows
     without a host form one host. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col(host).cast("string").alias("host"), "text")
     measured = staged(texts.mapInArrow(_measured(max_line_words), MEASURES), "measures")
-    lines = measured.select("doc_id", "host", "text_key", F.explode(F.arrays_zip("line_no", "line_key", "line_words")).alias("l"))
-    lines = lines.select("doc_id", "host", "text_key", "l.*")
-    frequent = lines.groupBy("host", "line_key", "text_key").agg(F.lit(1)).groupBy("host", "line_key").agg(
+    lines = measured.select("doc_id", "host", F.explode(F.arrays_zip("line_no", "line_key", "line_words")).alias("l"))
+    lines = lines.select("doc_id", "host", "l.*")
+    groups = near_duplicates(texts).select("doc_id", "component_id")
+    frequent = lines.join(groups, "doc_id").groupBy("host", "line_key", "component_id").agg(F.lit(1)).groupBy("host", "line_key").agg(
         F.count("*").alias("texts")).where(F.col("texts") > max_documents)
     removed = lines.alias("l").join(frequent.alias("f"), F.expr("l.host <=> f.host and l.line_key = f.line_key")).groupBy(
         "doc_id").agg(F.sum("line_words").alias("n_removed_words"), F.sort_array(F.collect_list("line_no")).alias("removed_lines"))
-    judged = measured.drop("text_key", "line_no", "line_key", "line_words", "host").join(removed, "doc_id", "left").withColumns({
+    judged = measured.drop("line_no", "line_key", "line_words", "host").join(removed, "doc_id", "left").withColumns({
         "n_removed_words": F.coalesce("n_removed_words", F.lit(0)),
         "removed_lines": F.coalesce("removed_lines", F.array().cast("array<int>")),
         "base_failed": F.expr(f"n_words < {min_words} or 100 * n_repeat_words > {max_repeated_percent} * n_words")})
