@@ -70,6 +70,14 @@ def test_main_text():
     assert main_text(f"<div><div>Short.</div><div>{long}</div><div>{long}</div></div>").startswith("Short.")
 
 
+def test_main_text_keeps_unequal_sections():
+    long = "A sentence of the article that goes on for a while. " * 3
+    sections = f"<section><p>{long}<p>{long}<p>{long}</section><section><p>One.<p>Two.<p>Three.<p>Four.</section>"
+    want = "\n\n".join([long.strip()] * 3 + ["One.", "Two.", "Three.", "Four."])
+    assert main_text(f"<body><div>Top</div><main>{sections}</main></body>") == want
+    assert main_text(f"<body><div>{sections}</div></body>") == want
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     rng = random.Random(5)
     word = lambda: f"w{rng.randrange(3000)}"

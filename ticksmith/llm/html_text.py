@@ -5,7 +5,7 @@ block). Menus, notices and the like are left out by their element or class.
 Each remaining line has a ratio of characters to tags; smoothed by a Gaussian
 over neighbouring lines, the ratios split into two clusters, and the element
 that holds the upper cluster's text is the content region, widened to the article
-element around it. All its lines belong to the text, so short paragraphs stay.
+or main element around it, and never one section of several. All its lines belong to the text, so short paragraphs stay.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.open: list[tuple[str, bool, int]] = []
-        self.articles: set[int] = set()
+        self.kinds: dict[int, str] = {}
         self.hidden = self.tags = self.containers = 0
         self.text: list[str] = []
 
@@ -66,8 +66,7 @@ class PageLines(HTMLParser):
             self.containers += 1
             self.open.append((tag, hides, self.containers if tag in CONTAINERS else 0))
             self.hidden += hides
-            if tag == "article":
-                self.articles.add(self.containers)
+            self.kinds[self.containers] = tag
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -128,8 +127,11 @@ def main_text(html: str | None) -> str:
     total = sum(len(text) for (text, _, _), content in zip(page.lines, chosen) if content)
     region = max((k for k, size in held.items() if size >= 0.8 * total), default=0)
     around = next((path for _, _, path in page.lines if region in path), ())
-    articles = [k for k in around if k in page.articles and k <= region]
-    region = articles[-1] if articles else region
+    inside = lambda kind: [k for k in around if k <= region and page.kinds[k] == kind]
+    if whole := inside("article") or inside("main"):
+        region = whole[-1]
+    else:
+        region = max((k for k, size in held.items() if size == total and page.kinds[k] != "section"), default=0)
     return "\n\n".join(text for text, _, path in page.lines if not region or region in path)
 
 
