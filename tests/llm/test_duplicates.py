@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from ticksmith.llm import line_dedup, near_dup, repeated_text
+from ticksmith.llm import line_dedup, near_dup, repeated_text, similar_sets
 from ticksmith.llm.components import connected_components
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -43,11 +43,12 @@ def documents(spark, rows):
     return spark.createDataFrame([(k, t, "x") for k, t in rows], "doc_id long, text string, bucket string")
 
 
-def test_components_equal_brute_force(spark, rows):
+def linked(rows, size: int, percent: int) -> dict[int, tuple[int, int]]:
+    """Set size and smallest id reachable over links, by comparing all pairs."""
     sets = {}
     for k, text in rows:
         words = WORD.findall((text or "").translate({c: c + 32 for c in range(65, 91)}))
-        sets[k] = {tuple(words[i:i + 2]) for i in range(len(words) - 1)} or ({tuple(words)} if words else set())
+        sets[k] = {tuple(words[i:i + size]) for i in range(len(words) - size + 1)} or ({tuple(words)} if words else set())
     parent = {k: k for k in sets}
 
     def root(k):
@@ -57,12 +58,34 @@ def test_components_equal_brute_force(spark, rows):
 
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((root(a), root(b)))
                 parent[high] = low
+    return {k: (len(s), root(k)) for k, s in sets.items()}
+
+
+def test_components_equal_brute_force(spark, rows):
     found = near_dup.near_duplicates(documents(spark, rows), shingle_words=2).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {
-        k: (len(s), root(k), root(k) == k) for k, s in sets.items()}
+        k: (n, root, root == k) for k, (n, root) in linked(rows, 2, 80).items()}
+
+
+@pytest.mark.parametrize("size, percent", [(4, 85), (2, 60)])
+def test_similar_sets_equal_brute_force(spark, rows, size, percent):
+    found = similar_sets.similar_documents(documents(spark, rows), size, percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == linked(rows, size, percent)
+
+
+def test_similar_sets_around_a_template(spark):
+    """Pages that share most of their words through a template, some of them close enough to be linked."""
+    rng = random.Random(4)
+    template = [f"t{k}" for k in range(70)]
+    rows = [(k, " ".join(template[:rng.randint(60, 70)] + [f"w{rng.randrange(300)}" for _ in range(rng.randint(2, 14))]))
+            for k in range(500)]
+    found = similar_sets.similar_documents(documents(spark, rows), 2, 85).collect()
+    want = linked(rows, 2, 85)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == want
+    assert 20 < len({root for _, root in want.values()}) < 480
 
 
 def test_components_of_a_long_path(spark):
@@ -116,5 +139,6 @@ def test_copies_go_with_their_short_last_lines(spark):
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert near_dup.near_duplicates(none).count() == 0
+    assert similar_sets.similar_documents(none).count() == 0
     assert repeated_text.cut_repeated_text(none).count() == 0
     assert line_dedup.drop_repeated_lines(none).count() == 0
