@@ -99,17 +99,21 @@ def _buckets(first: DataFrame) -> DataFrame:
     Of buckets with the same members only the rarest shingle's is kept.
     """
     rows = first.select("doc_id", "n_shingles", F.posexplode("first").alias("place", "bucket"))
-    shared = rows.groupBy("bucket").agg(
-        F.count("*").alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("x"),
-        F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y")).where("members > 1")
-    kept = shared.groupBy("members", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket", "members")
-    return staged(rows.join(kept, "bucket").select(
+    shared = staged(rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "shared-shingles")
+    rows = staged(rows.join(shared, "bucket"), "bucket-rows")
+    alike = rows.groupBy("bucket", "members").agg(
+        F.bit_xor(F.xxhash64("doc_id")).alias("x"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"))
+    kept = alike.groupBy("members", "x", "y").agg(F.min("bucket").alias("bucket"))
+    return staged(rows.join(kept.select("bucket"), "bucket").select(
         "bucket", "doc_id", "n_shingles", (F.col("n_shingles") - F.col("place")).alias("rest"), "members"), "buckets")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose whole sets are similar enough."""
     pairs = staged(pairs.distinct(), "pairs")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = staged(texts.join(staged(paired, "paired"), "doc_id").mapInArrow(
+        _shingles(shingle_words), "doc_id long, shingles array<long>"), "shingles")
     for side in "a", "b":
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}")), side)
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -189,23 +193,20 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     first = staged(texts.mapInArrow(_first_shingles(shingle_words, percent, rarity), FIRST).join(
         distinct.select(F.col("first_id").alias("doc_id"), "n_shingles"), "doc_id"), "first-shingles")
     members = _buckets(first)
-    shingles = staged(texts.join(members.select("doc_id").distinct(), "doc_id").mapInArrow(
-        _shingles(shingle_words), "doc_id long, shingles array<long>"), "shingles")
-
     weights = members.groupBy("doc_id").agg(F.sum("members").alias("weight"))
     typical = members.join(weights, "doc_id").groupBy("bucket").agg(
         F.max(F.struct("weight", "doc_id", "n_shingles", "rest")).alias("t"))
     near = members.join(typical, "bucket").where(
         f"doc_id <> t.doc_id and {100 + percent} * least(rest, t.rest) >= {percent} * (n_shingles + t.n_shingles)")
     links = _links(near.select(F.least("doc_id", "t.doc_id").alias("a"), F.greatest("doc_id", "t.doc_id").alias("b")),
-                   shingles, percent)
+                   texts, shingle_words, percent)
 
     groups = connected_components(links).withColumnRenamed("id", "doc_id")
     members = members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     open_ = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("bucket")
     pairs = _tree_pairs(_leaves(members.join(open_, "bucket"), first), percent)
-    components = connected_components(links.union(_links(pairs, shingles, percent)))
+    components = connected_components(links.union(_links(pairs, texts, shingle_words, percent)))
 
     reached = distinct.join(components.withColumnRenamed("id", "first_id"), "first_id", "left")
     keys = ["set_key", "set_check", "n_shingles"]
