@@ -1,16 +1,19 @@
 """Main text of web pages by the ratio of text to tags.
 
 The standard library's streaming parser turns a page into lines (one per
-block). Menus, notices and the like are left out by their element or class.
-Each remaining line has a ratio of characters to tags; smoothed by a Gaussian
-over neighbouring lines, the ratios split into two clusters, and the element
-that holds the upper cluster's text is the content region, widened to the article
-or main element around it, and never one section of several. All its lines belong to the text, so short paragraphs stay.
+block). Menus, notices and the like are left out by their element or class, but not
+an element of that kind that is wrapped around the whole article. Each remaining
+line has a ratio of characters to tags; smoothed by a Gaussian over neighbouring
+lines, the ratios split into two clusters. Where the upper cluster's text lies is the
+content region: all articles, the main element, or the smallest element that holds
+it all, and never one section of several. All lines of the region belong to the text,
+so short paragraphs stay.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -21,52 +24,86 @@ from pyspark.sql.types import StringType
 from ticksmith.llm.staging import read_table
 
 #: Elements that never hold article text.
-LEFT_OUT = frozenset("aside button footer form head header iframe menu nav noscript object script select style svg template textarea".split())
+LEFT_OUT = frozenset("button head iframe noscript object script select style svg template textarea".split())
+#: Elements beside an article; the last one may also be wrapped around it.
+BESIDE = frozenset("aside footer header menu nav form".split())
 #: Elements that can hold an article, and those that begin a new block besides them.
 CONTAINERS = frozenset("article body div main section td".split())
-BLOCKS = CONTAINERS | LEFT_OUT | frozenset(
+BLOCKS = CONTAINERS | LEFT_OUT | BESIDE | frozenset(
     "address blockquote caption center dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html legend li ol p pre summary table tbody tfoot thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in class, id or role that mark what surrounds an article.
+#: Words in class, id or role that mark what surrounds an article. Layout names such as "has-sidebar" don't.
 SURROUNDINGS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|menu|nav\w*|newsletter|notices?"
-    r"|pop-?up|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.IGNORECASE)
+    r"(?:^|[\s_-])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|menu|nav\w*|newsletter"
+    r"|notices?|pop-?up|promo\w*|(?:related|social)(?:[_-](?:articles?|bar|buttons?|content|icons?|links?|media|posts?|share|stories))?"
+    r"|share|sharing|sidebar|sponsor\w*|subscribe|widget)(?:$|\s|[_-](?!history))", re.IGNORECASE)
+
+
+@dataclass
+class Element:
+    """An open element: the number of its container (0 if it is none), and whether it lies beside an article."""
+
+    tag: str
+    left_out: bool
+    container: int
+    beside: bool
 
 
 class PageLines(HTMLParser):
-    """Lines of a page with their tag counts and enclosing containers."""
+    """Lines of a page with their tag counts and enclosing containers; ``wrappers`` enclose an article or a main heading."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, bool, int]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], tuple[int, ...]]] = []
+        self.open: list[Element] = []
         self.kinds: dict[int, str] = {}
-        self.hidden = self.tags = self.containers = 0
+        self.wrappers: set[int] = set()
+        self.in_the_open = False
+        self.hidden = self.tags = 0
         self.text: list[str] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, tuple(k for _, _, k in self.open if k)))
+            self.lines.append((text, self.tags, tuple(e.container for e in self.open if e.tag in CONTAINERS),
+                               tuple(e.container for e in self.open if e.beside)))
             self.tags = 0
         self.text = []
 
+    def close_to(self, tags: tuple[str, ...], within: tuple[str, ...] = ()) -> None:
+        """End the innermost open element of ``tags`` and all inside it, unless one of ``within`` lies between."""
+        for k in range(len(self.open) - 1, -1, -1):
+            if self.open[k].tag in tags:
+                self.hidden -= sum(e.left_out for e in self.open[k:])
+                del self.open[k:]
+                return
+            if self.open[k].tag in within:
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
+            self.close_to(("p",), tuple(BLOCKS))
+            if tag == "li":
+                self.close_to(("li",), ("ul", "ol", "menu"))
         elif tag in ("br", "td", "th"):
             self.text.append(" ")
         if not self.hidden:
             self.tags += 1
         if tag in VOID:
             return
+        if tag in ("article", "main", "h1") and not self.hidden:
+            around = [e for e in self.open if e.beside]
+            self.in_the_open |= not around
+            if all(e.tag == "form" or e.tag not in BESIDE for e in around):
+                self.wrappers |= {e.container for e in around}
         named = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-        hides = tag in LEFT_OUT or tag not in ("html", "body", "article", "main") and bool(SURROUNDINGS.search(named))
-        if hides or tag in BLOCKS and tag != "p":
-            self.containers += 1
-            self.open.append((tag, hides, self.containers if tag in CONTAINERS else 0))
-            self.hidden += hides
-            self.kinds[self.containers] = tag
+        beside = tag in BESIDE or tag not in ("html", "body", "article", "main") and bool(SURROUNDINGS.search(named))
+        if beside or tag in BLOCKS:
+            number = len(self.kinds) + 1
+            self.kinds[number] = tag
+            self.open.append(Element(tag, tag in LEFT_OUT, number, beside))
+            self.hidden += tag in LEFT_OUT
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -74,17 +111,17 @@ class PageLines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
-        if any(name == tag for name, _, _ in self.open):
-            while True:
-                name, hides, _ = self.open.pop()
-                self.hidden -= hides
-                if name == tag:
-                    break
+        self.close_to((tag,))
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.text.append(data)
 
+    def visible(self) -> list[tuple[str, int, tuple[int, ...]]]:
+        """The lines that don't lie beside the article."""
+        wrappers = set() if self.in_the_open else self.wrappers
+        return [(text, tags, path) for text, tags, path, beside in self.lines if wrappers.issuperset(beside)]
+
 
 def smoothed(values: np.ndarray, width: float = 1.0) -> np.ndarray:
     """Values averaged over their neighbours with Gaussian weights."""
@@ -116,23 +153,22 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = page.visible()
+    if not lines:
         return ""
-    ratios = np.array([len(text) / max(1, tags) for text, tags, _ in page.lines])
-    chosen = upper_cluster(smoothed(ratios))
+    chosen = upper_cluster(smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in lines])))
     held: dict[int, int] = {}
-    for (text, _, path), content in zip(page.lines, chosen):
+    for (text, _, path), content in zip(lines, chosen):
         for container in path if content else ():
             held[container] = held.get(container, 0) + len(text)
-    total = sum(len(text) for (text, _, _), content in zip(page.lines, chosen) if content)
-    region = max((k for k, size in held.items() if size >= 0.8 * total), default=0)
-    around = next((path for _, _, path in page.lines if region in path), ())
-    inside = lambda kind: [k for k in around if k <= region and page.kinds[k] == kind]
-    if whole := inside("article") or inside("main"):
-        region = whole[-1]
+    total = sum(len(text) for (text, _, _), content in zip(lines, chosen) if content)
+    for kind in "article", "main":
+        regions = {k for k, of in page.kinds.items() if of == kind}
+        if any(k in held for k in regions):
+            break
     else:
-        region = max((k for k, size in held.items() if size == total and page.kinds[k] != "section"), default=0)
-    return "\n\n".join(text for text, _, path in page.lines if not region or region in path)
+        regions = {max((k for k, size in held.items() if size == total and page.kinds[k] != "section"), default=0)}
+    return "\n\n".join(text for text, _, path in lines if regions == {0} or not regions.isdisjoint(path))
 
 
 @F.pandas_udf(StringType())
