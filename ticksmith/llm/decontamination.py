@@ -1,9 +1,11 @@
 """Search for benchmark items in training documents by seeds and local alignment.
 
-Every word n-gram of an item is a seed, however common it is: an edited copy may
-keep only common ones. A document passage around a seed that shares enough words
-with the item is aligned with it word by word (Smith-Waterman), so copies with
-replaced, missing or added words are found too. Items are taken in blocks of
+Two neighbouring words of an item are a seed, found in a document where they are
+neighbours or have one word between them. An alignment that scores half an item's
+words holds at least a third of its seeds, so the most common seeds of every item can
+be left out without missing a match. A passage
+around a seed that shares enough words with the item is aligned with it word by word
+(Smith-Waterman), so copies with replaced, missing or added words are found too. Items are taken in blocks of
 bounded size; every block is compared with all documents where they are, so no
 document is shuffled.
 """
@@ -17,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ticksmith.llm.staging import read_table
-from ticksmith.llm.textbytes import PUNCTUATION, blocks, windows
+from ticksmith.llm.textbytes import PUNCTUATION, U64, blocks, mix
 
 #: Items compared with the documents at a time: bounds what a task and the driver hold.
 BLOCK_ITEMS = 5000
 #: Seed places and passages handled at a time (the seeds of one document stay together).
 SEED_PLACES, PASSAGES = 1 << 20, 1 << 14
 MISMATCH, GAP = 0.5, 0.5
+#: Seeds whose shifts differ by no more than this belong to one passage.
+NEAR = 3
 MATCHES = "doc_id long, item_id long, score double, first_word int, last_word int"
 
 
@@ -32,10 +36,16 @@ def ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def word_pairs(words: np.ndarray, rows: np.ndarray, apart: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and position of every two words of one row that are ``apart`` places from each other."""
+    at = np.flatnonzero(rows[:-apart] == rows[apart:]) if len(rows) > apart else np.zeros(0, np.int64)
+    return mix(mix(words[at]) * U64(0x9E3779B97F4A7C15) + words[at + apart]), at
+
+
 class Items:
     """One block of benchmark items: word hashes, and seeds in sorted order."""
 
-    def __init__(self, ids: list[int], texts: list[str], seed_words: int):
+    def __init__(self, ids: list[int], texts: list[str]):
         self.ids = np.array(ids, np.int64)
         self.words, keys, item, at, first = [], [], [], [], 0
         for block in blocks(pa.array(texts, pa.string())):
@@ -43,7 +53,7 @@ class Items:
             words = block.hasher(lower=True)(begin, end)
             cuts = np.searchsorted(rows, np.arange(len(block) + 1))
             self.words += [words[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-            key, place = windows(words, rows, seed_words)
+            key, place = word_pairs(words, rows, 1)
             keys.append(key)
             item.append(rows[place] + first)
             at.append(place - cuts[rows[place]])
@@ -51,10 +61,25 @@ class Items:
         keys, item, at = (np.concatenate(x) for x in (keys, item, at))
         order = np.argsort(keys, kind="stable")
         self.keys, self.item, self.at = keys[order], item[order], at[order]
+        self.head = np.searchsorted(self.keys, self.keys)
         self.vocabulary, self.codes = np.unique(np.concatenate(self.words), return_inverse=True)
         self.sizes = np.array([len(words) for words in self.words])
         self.first = np.cumsum(self.sizes) - self.sizes
 
+    def rare_seeds(self, found: np.ndarray, min_score: float) -> np.ndarray:
+        """Marks each item's seeds but for its most common ones; ``found`` holds the first seed of every key found.
+
+        An alignment that scores ``min_score`` of n words has at most n * (1 - min_score) / 1.5 gaps,
+        which leaves n * (4 * min_score - 1) / 3 - 1 seeds whole. All but one of so many can go.
+        """
+        counts = np.bincount(found, minlength=len(self.keys))[self.head]
+        order = np.lexsort((counts, self.item))
+        item = self.item[order]
+        spared = np.maximum(np.floor(self.sizes * (4 * min_score - 1) / 3) - 2, 0)
+        rare = np.zeros(len(order), bool)
+        rare[order] = np.arange(len(order)) - np.searchsorted(item, item) < (self.sizes - 1 - spared)[item]
+        return rare
+
     def shared_words(self, words: np.ndarray, item: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         """How many words of each ``item`` occur in its passage ``words[start:stop]``."""
         code = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
@@ -88,7 +113,7 @@ def align(passage: np.ndarray, item: np.ndarray) -> tuple[float, int]:
     return best, stop
 
 
-def _matched(items: Items, seed_words: int, min_score: float):
+def _matched(items: Items, min_score: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
@@ -97,23 +122,28 @@ def _matched(items: Items, seed_words: int, min_score: float):
                 begin, end, rows = block.tokens(PUNCTUATION)
                 words = block.hasher(lower=True)(begin, end)
                 cuts = np.searchsorted(rows, np.arange(len(block) + 1))
-                keys, at = windows(words, rows, seed_words)
+                keys, at = map(np.concatenate, zip(*(word_pairs(words, rows, apart) for apart in (1, 2))))
+                order = np.argsort(at, kind="stable")
+                keys, at = keys[order], at[order]
                 low, high = (np.searchsorted(items.keys, keys, side=side) for side in ("left", "right"))
+                rare = items.rare_seeds(low[high > low], min_score)
+                seeds, before = np.flatnonzero(rare), np.append(0, np.cumsum(rare))
+                low, high = before[low], before[high]
                 hit = np.flatnonzero(high > low)
                 total, row = np.cumsum((high - low)[hit]), rows[at[hit]]
                 part = total[np.searchsorted(row, row)] // SEED_PLACES
                 best: dict[tuple[int, int], tuple[float, int, int]] = {}
                 for some in np.split(hit, np.flatnonzero(np.diff(part)) + 1) if len(hit) else ():
                     times = (high - low)[some]
-                    seed, place = ranges(low[some], times), np.repeat(at[some], times)
+                    seed, place = seeds[ranges(low[some], times)], np.repeat(at[some], times)
                     item, shift = items.item[seed], place - items.at[seed]
                     order = np.lexsort((shift, item, rows[place]))
                     row, item, shift = rows[place][order], item[order], shift[order]
-                    apart = np.flatnonzero((np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(shift) > seed_words)) + 1
+                    apart = np.flatnonzero((np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(shift) > NEAR)) + 1
                     a, b = np.append(0, apart), np.append(apart, len(row)) - 1
                     row, item = row[a], item[a]
                     size = items.sizes[item]
-                    margin = size // 4 + seed_words
+                    margin = size // 4 + NEAR
                     start = np.maximum(cuts[row], shift[a] - margin)
                     end = np.minimum(cuts[row + 1], shift[b] + size + margin)
                     near = np.flatnonzero(items.shared_words(words, item, start, end) >= min_score * size)
@@ -132,7 +162,7 @@ def _matched(items: Items, seed_words: int, min_score: float):
     return run
 
 
-def benchmark_matches(documents: DataFrame, benchmark: DataFrame, seed_words: int = 3, min_score: float = 0.5) -> DataFrame:
+def benchmark_matches(documents: DataFrame, benchmark: DataFrame, min_score: float = 0.5) -> DataFrame:
     """``doc_id, item_id, score, first_word, last_word``: items found in documents.
 
     ``score`` is the best local alignment of the item's words with the text: an
@@ -140,7 +170,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, seed_words: in
     sum is divided by the item's words. Pairs from ``min_score`` on are
     returned, each with its best passage (word positions count from 0, words
     are split at white space and ASCII punctuation, A-Z folded). Documents or
-    items that are null, empty or shorter than ``seed_words`` match nothing;
+    items that are null, empty or have a single word match nothing;
     repeated items match separately.
     """
     spark = documents.sparkSession
@@ -150,8 +180,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, seed_words: in
     found = spark.createDataFrame([], MATCHES)
     for part in range(parts):
         rows = asked.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        items = Items([r[0] for r in rows], [r[1] for r in rows], seed_words)
-        found = found.union(texts.mapInArrow(_matched(items, seed_words, min_score), MATCHES))
+        items = Items([r[0] for r in rows], [r[1] for r in rows])
+        found = found.union(texts.mapInArrow(_matched(items, min_score), MATCHES))
     return found
 
 
