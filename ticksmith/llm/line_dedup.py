@@ -122,10 +122,7 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFrame:
     A document that consisted of such copies only (an exact copy of an earlier
     one, say) is dropped; documents without any text stay as they are.
     """
-    cut = repeated_lines(documents, min_words).groupBy("doc_id").agg(F.collect_list("line_no").alias("_removed"))
-    shorter = documents.join(cut, "doc_id", "left").withColumn("text", without_lines("text", "_removed"))
-    emptied = F.col("_removed").isNotNull() & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    return shorter.where(~emptied).withColumn("n_chars", F.length("text").cast("long")).select(documents.columns)
+    return without_lines(documents, repeated_lines(documents, min_words), emptied=False)
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
