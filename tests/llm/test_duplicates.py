@@ -39,8 +39,8 @@ def rows(request):
 
 
 def documents(spark, rows):
-    """The rows with an extra column named like one that the operators add."""
-    return spark.createDataFrame([(k, t, "x") for k, t in rows], "doc_id long, text string, bucket string")
+    """The rows with extra columns named like ones that the operators add."""
+    return spark.createDataFrame([(k, t, "x", 1) for k, t in rows], "doc_id long, text string, bucket string, marks int")
 
 
 def linked(rows, size: int, percent: int) -> dict[int, tuple[int, int]]:
@@ -107,6 +107,7 @@ def test_repeated_strings_equal_brute_force(spark, rows):
         want[k] = (len(b), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest())
     found = repeated_text.cut_repeated_text(documents(spark, rows), length).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == want
+    assert all(r.text == (dict(rows)[r.doc_id] or "") for r in found if not r.n_removed)
 
 
 def test_repeated_lines_equal_brute_force(spark, rows):
@@ -124,7 +125,7 @@ def test_repeated_lines_equal_brute_force(spark, rows):
         if not gone or WORD.search(left):
             want[k] = left if text is not None else None
     found = line_dedup.drop_repeated_lines(documents(spark, rows), least)
-    assert found.columns == ["doc_id", "text", "bucket"]
+    assert found.columns == ["doc_id", "text", "bucket", "marks"]
     assert {r.doc_id: r.text for r in found.collect()} == want
 
 

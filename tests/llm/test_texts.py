@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
+
 from ticksmith.llm.classifier import score_quality
-from ticksmith.llm.decontamination import benchmark_matches
+from ticksmith.llm.decontamination import align, benchmark_matches
 from ticksmith.llm.html_text import main_text
 from ticksmith.llm.pieces import decode_tokens, encode_texts
 from ticksmith.llm.quality_rules import clean_documents, judge_documents
@@ -30,7 +32,7 @@ def test_quality_rules(spark):
     own = lambda k: " ".join(f"own{k}x{i}" for i in range(30))
     rows = [(k, f"Home  page\n{own(k)}", "a") for k in range(6)] + [(10, "home  PAGE\n" * 12, "a"), (11, None, "a"), (12, "", None),
             (13, "x y z v w " * 5, "b"), (14, "Home  page\n" + own(14), "b"), (15, "a #b\n\na #b\n" + own(15), None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "length(text) + 0L n_chars")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "length(text) + 0L n_chars", "1 _removed", "2 marks")
     judged = {r.doc_id: r for r in judge_documents(docs, max_documents=5).collect()}
     assert {k for k, r in judged.items() if r.kept} == {0, 1, 2, 3, 4, 5, 14, 15}
     assert judged[0].removed_lines == [0] and judged[14].removed_lines == []
@@ -78,6 +80,19 @@ def test_main_text_keeps_unequal_sections():
     assert main_text(f"<body><div>{sections}</div></body>") == want
 
 
+def test_main_text_keeps_wrapped_and_repeated_articles():
+    long = "A sentence of the article that goes on for a while. " * 3
+    text = long.strip()
+    assert main_text(f"<body><div class='content has-sidebar'><article><p>{long}</article></div></body>") == text
+    assert main_text(f"<body><form><div><h1>Title</h1><p>{long}</div></form></body>") == f"Title\n\n{text}"
+    assert main_text(f"<body><div class=widget><main><p>{long}</main></div><div class=comments><p>{long * 9}</div></body>") == text
+    assert main_text(f"<body><article><p>{long}<p class=ad>Buy<p>More text</article></body>") == f"{text}\n\nMore text"
+    assert main_text(f"<body><article><p>{long}<section id=social-history><p>Past.</section></article></body>") == f"{text}\n\nPast."
+    assert main_text(f"<body><article><p>{long}</article><article><p>Brief.</article></body>") == f"{text}\n\nBrief."
+    assert main_text(f"<body><article><p>{long}</article><div class=comments><article>{long}</article></div></body>") == text
+    assert main_text(f"<body><ul><li class=ad>Buy<li>{long}</ul></body>") == text
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     rng = random.Random(5)
     word = lambda: f"w{rng.randrange(3000)}"
@@ -125,6 +140,7 @@ def test_token_ledger_follows_changes_and_ignores_repeated_batches(spark, scratc
     assert ledger.totals().count() == 0
     first = batch((1, "a", "en", "one two three", False), (2, "a", "en", "four", False), (3, "b", None, None, False))
     second = batch((1, "a", "de", "eins", None), (2, "a", "en", None, True), (9, "a", "en", None, True))
+    os.makedirs(os.path.join(scratch, "commits", "1", "_temporary"))  # as left by a run that stopped
     for _ in range(2):
         ledger.commit("1", first)
         ledger.commit("2", second)
@@ -133,3 +149,23 @@ def test_token_ledger_follows_changes_and_ignores_repeated_batches(spark, scratc
     direct = TokenLedger(spark, os.path.join(scratch, "direct"))
     direct.commit("1", batch((1, "a", "de", "eins", False), (3, "b", None, None, False)))
     assert sorted(map(str, direct.totals().collect())) == sorted(map(str, ledger.totals().collect()))
+
+
+def test_benchmark_matches_equal_alignment_of_all_pairs(spark):
+    """Copies with every second, third or fourth word replaced, dropped or followed by another one, among common words."""
+    rng = random.Random(8)
+    word = lambda: f"w{min(rng.randrange(400), rng.randrange(400), rng.randrange(400))}"
+    items = [[word() for _ in range(rng.randint(2, 40))] for _ in range(25)]
+    edits = [lambda w: [word()], lambda w: [], lambda w: [w, word()], lambda w: [w]]
+    rows = []
+    for item in items:
+        for edit in edits:
+            every = rng.choice([1, 2, 3, 3, 4])
+            copy = [x for k, w in enumerate(item) for x in (edit(w) if k % every == 0 else [w])]
+            rows.append([word() for _ in range(60)] + copy + [word() for _ in range(60)])
+    code = lambda words: np.array([int(w[1:]) for w in words])
+    want = {(d, i) for d, row in enumerate(rows) for i, item in enumerate(items)
+            if align(code(row), code(item))[0] >= 0.5 * len(item)}
+    found = benchmark_matches(texts(spark, [" ".join(row) for row in rows]), spark.createDataFrame(
+        [(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) > 60

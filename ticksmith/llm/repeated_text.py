@@ -21,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ticksmith.llm.staging import read_table
-from ticksmith.llm.textbytes import U64, blocks
+from ticksmith.llm.textbytes import BLOCK_BYTES, U64, blocks
 from ticksmith.session import staged
 
 ANCHOR, PIECE = 64, 16
 RUNS = "doc_id long, start int, size int, lead int, anchor long, whole long"
 PIECES = "doc_id long, start int, size int, lead int, core long, whole long, strings array<long>"
+CUT = ("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<struct<start:int,end:int>>, "
+       "text string")
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -105,9 +107,17 @@ def _pieces(length: int):
 
 def _cut(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(),
+                 pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])), pa.string()]
+
+        def table(rows):
+            columns = list(zip(*rows)) or [()] * len(kinds)
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
+                                              [field.split()[0] for field in CUT.split(", ")])
+
         for batch in batches:
-            out = []
-            for text, repeats in zip(batch.column(1), batch.column(2)):
+            out, size = [], 0
+            for doc_id, text, repeats in zip(*(batch.column(k) for k in range(3))):
                 data = (text.as_py() or "").encode()
                 spans: list[list[int]] = []
                 for repeat in sorted((r["start"], r["size"]) for r in repeats.as_py() or ()):
@@ -116,16 +126,15 @@ def _cut(length: int):
                         spans[-1][1] = max(spans[-1][1], end)
                     else:
                         spans.append([begin, end])
-                digest, at = hashlib.sha256(), 0
-                for begin, end in [*spans, [len(data), len(data)]]:
-                    digest.update(data[at:begin])
-                    at = end
-                out.append((len(data), sum(b - a for a, b in spans), len(spans), digest.hexdigest(),
-                            [{"start": a, "end": b} for a, b in spans]))
-            columns = list(zip(*out)) or [()] * 5
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, kinds))],
-                                             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"])
+                edges = [0, *(edge for span in spans for edge in span), len(data)]
+                kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                out.append((doc_id.as_py(), len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(),
+                            [{"start": a, "end": b} for a, b in spans], kept.decode(errors="ignore")))
+                size += len(kept) + 200
+                if size > BLOCK_BYTES:
+                    yield table(out)
+                    out, size = [], 0
+            yield table(out)
     return run
 
 
@@ -161,15 +170,16 @@ def repeated_strings(documents: DataFrame, length: int = 400) -> DataFrame:
 
 
 def cut_repeated_text(documents: DataFrame, length: int = 400) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, spans`` for every document.
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, spans, text`` for every document.
 
     Removed is each byte covered by a string of :func:`repeated_strings`;
     ``spans`` lists the maximal removed runs as byte ranges and ``kept_sha256``
-    is the digest of the other bytes. Other columns are ignored.
+    is the digest of the other bytes. ``text`` is what is left, without characters
+    that a cut has split. Other columns are ignored.
     """
     found = repeated_strings(documents, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("repeats"))
     return documents.select(F.col("doc_id").cast("long"), "text").join(found, "doc_id", "left").mapInArrow(
-        _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<struct<start:int,end:int>>")
+        _cut(length), CUT)
 
 
 def documents_without_repeated_text(spark: SparkSession, root: str) -> DataFrame:

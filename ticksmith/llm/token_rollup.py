@@ -96,7 +96,9 @@ class TokenLedger:
         entries = self.spark.read.schema(ENTRIES).parquet(f"{folder}/entries")
         entries.groupBy(*STATE).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).write.parquet(
             f"{folder}/rollup")
-        self.spark.createDataFrame([(batch, folder)], MARKERS).coalesce(1).write.parquet(f"{self.folder}/commits/{batch}")
+        # Appended, as a run that stopped while writing the marker may have left its folder without one.
+        marker = self.spark.createDataFrame([(batch, folder)], MARKERS).coalesce(1)
+        marker.write.mode("append").parquet(f"{self.folder}/commits/{batch}")
 
     def documents(self) -> DataFrame:
         """``doc_id, source, lang, tokenizer, documents, tokens`` of the documents as they are now."""
