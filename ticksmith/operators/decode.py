@@ -141,12 +141,16 @@ def quote_decode(messages: DataFrame, distinct: bool = True) -> DataFrame:
     With ``distinct=False`` exact copies are kept, for callers that remove them
     later on fewer rows (``QUOTE_ID`` names the record).
     """
-    parsed = parse_records(spread_records(messages), keep=QUOTE_FIELDS).where(F.col("reason").isNull())
-    quotes = parsed.select(
+    quotes = parsed_quotes(parse_records(spread_records(messages), keep=QUOTE_FIELDS))
+    return quotes.distinct() if distinct else quotes
+
+
+def parsed_quotes(parsed: DataFrame) -> DataFrame:
+    """The quotes among parsed records of spread topics."""
+    return parsed.where(F.col("reason").isNull()).select(
         "topic", "partition", F.col("offset").alias("seq"), "exchange",
         F.col("pair_value").alias("pair"), "ts", "bid", "ask",
     )
-    return quotes.distinct() if distinct else quotes
 
 
 def with_spread(quotes: DataFrame) -> DataFrame:
@@ -199,6 +203,7 @@ def epoch_date_parts(messages: DataFrame) -> DataFrame:
                        F.year(day).alias("year"), F.month(day).alias("month"), F.dayofmonth(day).alias("day"))
     return out.distinct()
 
+
 def payload_encode(quotes: DataFrame) -> DataFrame:
     """Each decoded quote back as canonical JSON ``[time,"bid","ask","pair"]``.
 

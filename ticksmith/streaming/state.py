@@ -27,6 +27,13 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def remove_folders(spark: SparkSession, root: str, folders: list[str]) -> None:
+    """Remove folders under ``root``; callers name only those they made in this run."""
+    fs, _, jvm = _fs(spark, root)
+    for folder in folders:
+        fs.delete(jvm.org.apache.hadoop.fs.Path(f"{root}/{folder}"), True)
+
+
 class VersionedTable:
     """A small table whose versions are numbered by the micro-batch that wrote them."""
 
@@ -84,10 +91,7 @@ class VersionedTable:
         if version not in self._written:
             self._written.append(version)
         stale, self._written = self._written[:-self.retain], self._written[-self.retain:]
-        if stale:
-            fs, _, jvm = _fs(df.sparkSession, self.root)
-            for old in stale:
-                fs.delete(jvm.org.apache.hadoop.fs.Path(self.path(old)), True)
+        remove_folders(df.sparkSession, self.root, [f"{PREFIX}{old}" for old in stale])
 
 
 class InputTable:
