@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticksmith.functions.numbers import fixed_scale_text
@@ -131,12 +131,13 @@ def market_filter(board: DataFrame, instruments: DataFrame, exchange: str | None
     return out.select(*KEY, "base_asset", "quote_asset", "bid", "ask", "spread", "avg_spread", "below_avg")
 
 
-def limit_price_hint(board: DataFrame) -> DataFrame:
-    """Limit prices if the spread reverts to its mean: mid -/+ avg_spread / 2, exact decimals."""
+def limit_prices() -> tuple[Column, Column, Column]:
+    """Mid price, and the prices to buy and to sell at if the spread reverts to its mean: mid -/+ avg_spread / 2, exact."""
     mid = ((F.col("bid") + F.col("ask")) / F.lit(2)).cast("decimal(22,9)")
     half = (F.col("avg_spread") / F.lit(2)).cast("decimal(26,13)")
-    return board.select(
-        *KEY, mid.alias("mid"), "avg_spread",
-        (mid - half).cast("decimal(27,13)").alias("buy_limit"),
-        (mid + half).cast("decimal(27,13)").alias("sell_limit"),
-    )
+    return mid, (mid - half).cast("decimal(27,13)"), (mid + half).cast("decimal(27,13)")
+
+
+def limit_price_hint(board: DataFrame) -> DataFrame:
+    mid, buy, sell = limit_prices()
+    return board.select(*KEY, mid.alias("mid"), "avg_spread", buy.alias("buy_limit"), sell.alias("sell_limit"))

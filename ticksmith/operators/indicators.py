@@ -132,7 +132,7 @@ def wilder_rsi(bars: DataFrame, n: int = 14) -> DataFrame:
 
 
 def feature_table(bars: DataFrame) -> DataFrame:
-    """Per-bar features and the next-bar direction label; no row is dropped.
+    """Per-bar features and the next-bar direction label; no row is dropped, and the return after a close of 0 is null.
 
     All features share one window partitioning and ordering, so the series are
     sorted once and no join is needed.
@@ -149,7 +149,7 @@ def feature_table(bars: DataFrame) -> DataFrame:
     nxt = F.lead("close").over(w)
     out = staged.select(
         *SERIES, "ts", "close",
-        (F.col("close") / F.lag("close").over(w) - F.lit(1)).cast("double").alias("ret_1"),
+        (F.try_divide("close", F.lag("close").over(w)) - F.lit(1)).cast("double").alias("ret_1"),
         middle.alias("ma_20"), sd.alias("_sd"), atr14.alias("atr_14"), rsi14.alias("rsi_14"),
         F.when(nxt.isNotNull(), (nxt > F.col("close")).cast("int")).alias("label"))
     return out.select(*SERIES, "ts", "close", "ret_1", "ma_20",

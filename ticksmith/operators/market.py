@@ -78,7 +78,10 @@ def usd_quotes(quotes: DataFrame, instruments: DataFrame, exchanges: list[str])
 
 def cross_exchange_gap(quotes: DataFrame, instruments: DataFrame, max_age: str = "60 seconds",
                        bucket: str = "1 minute") -> DataFrame:
-    """Hourly gap in basis points between Corvid mids and the prevailing Kestrel mid of the asset."""
+    """Hourly gap in basis points between Corvid mids and the prevailing Kestrel mid of the asset.
+
+    A match with a mid of 0 counts, but has no gap.
+    """
     max_age_us = parse_duration_us(max_age)
     corvid = usd_quotes(quotes, instruments, ["Corvid"]).select("base_asset", "ts", F.col("mid").alias("c_mid"))
     kestrel = usd_quotes(quotes, instruments, ["Kestrel"]).select(
@@ -88,7 +91,7 @@ def cross_exchange_gap(quotes: DataFrame, instruments: DataFrame, max_age: str =
     fresh = matched.where(F.col("match").isNotNull()
                           & (micros(F.col("match.k_ts")) >= micros(F.col("ts")) - F.lit(max_age_us)))
     c_mid, k_mid = F.col("c_mid").cast("double"), F.col("match.k_mid").cast("double")
-    gap = (c_mid - k_mid) / k_mid * F.lit(10000.0)
+    gap = F.try_divide(c_mid - k_mid, k_mid) * F.lit(10000.0)
     hourly = fresh.select("base_asset", floor_time(F.col("ts"), 3_600_000_000).alias("hour"), gap.alias("g"))
     return hourly.groupBy("base_asset", "hour").agg(
         F.count(F.lit(1)).alias("n_matched"), F.avg("g").alias("avg_gap_bp"), F.max(F.abs("g")).alias("max_abs_gap_bp"))
@@ -154,15 +157,15 @@ def metric_correlation(quotes: DataFrame, bars: DataFrame, interval_min: int = 5
     nxt = b.select(*KEY, F.timestamp_micros(micros(F.col("ts")) - F.lit(step)).alias("ts"),
                    F.col("close").alias("next_close"))
     rows = b.join(spreads, [*KEY, "ts"], "left").join(nxt, [*KEY, "ts"], "left")
-    rows = rows.select(*KEY, "metric", (F.col("next_close") / F.col("close") - F.lit(1)).cast("double")
+    rows = rows.select(*KEY, "metric", (F.try_divide("next_close", "close") - F.lit(1)).cast("double")
                        .alias("next_return"))
     both = F.col("metric").isNotNull() & F.col("next_return").isNotNull()
     agg = rows.groupBy(*KEY).agg(
         F.count(F.when(both, True)).alias("n_bars"),
-        F.corr(F.when(both, F.col("metric")), F.when(both, F.col("next_return"))).alias("_corr"),
+        F.covar_pop(F.when(both, F.col("metric")), F.when(both, F.col("next_return"))).alias("_covar"),
         F.stddev_pop(F.when(both, F.col("metric"))).alias("_sm"),
         F.stddev_pop(F.when(both, F.col("next_return"))).alias("_sr"))
-    ok = (F.col("n_bars") >= 2) & (F.col("_sm") > 0) & (F.col("_sr") > 0) & ~F.isnan("_corr")
-    found = agg.select(*KEY, "n_bars", F.when(ok, F.col("_corr")).alias("corr"))
+    corr = F.try_divide(F.col("_covar"), F.col("_sm") * F.col("_sr"))  # null where either never varies
+    found = agg.select(*KEY, "n_bars", F.when(F.col("n_bars") >= 2, corr).alias("corr"))
     return bars.select(*KEY).distinct().join(found, KEY, "left").select(
         *KEY, F.coalesce("n_bars", F.lit(0)).cast("bigint").alias("n_bars"), "corr")

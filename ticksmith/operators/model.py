@@ -25,9 +25,9 @@ def model_inputs(features: DataFrame) -> DataFrame:
     width = F.col("bb_upper") - F.col("bb_lower")
     return features.select(
         "exchange", "pair", "interval_min", "ts", "label", "ret_1",
-        (close / F.col("ma_20") - F.lit(1.0)).alias("ma_gap"),
+        (F.try_divide(close, F.col("ma_20")) - F.lit(1.0)).alias("ma_gap"),
         F.when(width > 0, (close - F.col("bb_lower")) / width).alias("bb_pos"),
-        (F.col("atr_14") / close).alias("atr_rel"), "rsi_14")
+        F.try_divide(F.col("atr_14"), close).alias("atr_rel"), "rsi_14")
 
 
 def next_return_classifier(features: DataFrame, holdout: float = 0.2, max_iter: int = 50) -> DataFrame:
