@@ -143,3 +143,11 @@ def test_empty_tables(spark):
     assert similar_sets.similar_documents(none).count() == 0
     assert repeated_text.cut_repeated_text(none).count() == 0
     assert line_dedup.drop_repeated_lines(none).count() == 0
+
+
+def test_groups_among_some_documents(spark, rows):
+    """Only the given documents are grouped, though others would join them."""
+    some = [(k, text) for k, text in rows if k % 3]
+    ids = spark.createDataFrame([(k,) for k, _ in some], "doc_id long")
+    found = near_dup.near_duplicates(documents(spark, rows), 2, 80, among=ids).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == linked(some, 2, 80)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ticksmith.llm.components import connected_components
-from ticksmith.llm.staging import read_table
+from ticksmith.llm.staging import likely_rows, read_table
 from ticksmith.llm.textbytes import U64, blocks, lists, mix, shingle_sets
 from ticksmith.session import staged
 
@@ -133,7 +133,7 @@ def _rare_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
         "doc_id", "n_shingles", F.col("s.bucket").alias("bucket"), (F.col("n_shingles") - F.col("place")).alias("rest"))
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80, among: DataFrame | None = None) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
     Two documents are linked when their sets of ``shingle_words``-word shingles
@@ -142,20 +142,21 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     links and ``kept`` marks that document. Null, empty and blank texts have no
     shingles and stay alone; a text shorter than a shingle is one shingle.
     ``documents`` needs a unique integer ``doc_id`` and ``text``; other columns
-    are ignored. Candidates share one of 32 bands of 5 signature values: two
-    documents at exactly 0.8 are missed with a chance of about 3 in a million.
+    are ignored. With ``among``, only documents whose doc_id it holds take part.
+    Candidates share one of 32 bands of 5 signature values: two documents at exactly
+    0.8 are missed with a chance of about 3 in a million.
     """
     texts = documents.select("doc_id", "text")
-    signed = staged(texts.mapInArrow(
-        _signed(shingle_words),
-        "doc_id long, n_shingles long, set_key long, set_check long, bands array<long>"), "signatures")
+    signed = (texts if among is None else likely_rows(texts, among)).mapInArrow(
+        _signed(shingle_words), "doc_id long, n_shingles long, set_key long, set_check long, bands array<long>")
+    signed = staged(signed if among is None else signed.join(among, "doc_id", "left_semi"), "signatures")
     groups = signed.where("n_shingles > 0").groupBy("set_key", "set_check", "n_shingles").agg(
         F.min("doc_id").alias("first_id"))
     groups = staged(groups, "distinct-sets")
     banded = signed.join(groups.select(F.col("first_id").alias("doc_id")), "doc_id").select(
         "doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     members = _open_buckets(_weighted(banded).withColumn("component", F.col("doc_id")))
-    sets = staged(texts.join(members.select("doc_id").distinct(), "doc_id").mapInArrow(
+    sets = staged(likely_rows(texts, members).mapInArrow(
         _shingled(shingle_words), "doc_id long, shingles array<long>"), "shingles")
     similar = f"100 * shared >= {percent} * total"
     sizes_fit = f"100 * least(n_shingles, size_b) >= {percent} * greatest(n_shingles, size_b)"

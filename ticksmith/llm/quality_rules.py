@@ -108,7 +108,7 @@ def judge_documents(documents: DataFrame, host: str = "source", max_documents: i
     common = lines.groupBy("host", "line_key").agg(F.count_distinct("doc_id").alias("holders")).where(
         F.col("holders") > max_documents).select(F.col("host").alias("of"), F.col("line_key").alias("key"))
     lines = staged(lines.join(common, F.expr("host <=> of and line_key = key")).drop("of", "key"), "common-lines")
-    groups = near_duplicates(texts.join(lines.select("doc_id").distinct(), "doc_id")).select("doc_id", "component_id")
+    groups = near_duplicates(texts, among=lines.select("doc_id")).select("doc_id", "component_id")
     frequent = lines.join(groups, "doc_id").groupBy("host", "line_key").agg(
         F.count_distinct("component_id").alias("texts")).where(F.col("texts") > max_documents)
     removed = lines.alias("l").join(frequent.alias("f"), F.expr("l.host <=> f.host and l.line_key = f.line_key")).groupBy(
