@@ -24,14 +24,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ticksmith.llm.components import connected_components
-from ticksmith.llm.staging import read_table
+from ticksmith.llm.staging import likely_rows, read_table
 from ticksmith.llm.textbytes import U64, blocks, lists, mix, shingle_sets
 from ticksmith.session import staged
 
 SLOT_BITS, BITMAP_WORDS, FANOUT_BITS = 19, 16, 4
 BITS = [f"bits{k}" for k in range(BITMAP_WORDS)]
+#: The most shingles that the sets of sides a and b can have in common by their bitmaps.
+COMMON = "(" + " + ".join(f"bit_count(a_{name} & b_{name})" for name in BITS) + " + least(a_spare, b_spare))"
 SETS = "doc_id long, n_shingles long, set_key long, set_check long, slots array<int>, counts array<int>"
-FIRST = "doc_id long, spare int, bitmap array<long>, first array<long>"
+FIRST = "doc_id long, spare int, bitmap array<long>, part array<int>, first array<long>"
 
 
 def _sets(shingle_words: int):
@@ -55,22 +57,24 @@ def _sets(shingle_words: int):
 
 
 def _first_shingles(shingle_words: int, percent: int, rarity: np.ndarray):
-    """Each document's bitmap and its first shingles in the order of ``rarity``, then hash."""
+    """Each document's bitmap, an eighth of its shingles, and its first ones in the order of ``rarity``, then hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
-                spare, bitmaps, first = [], [], []
+                spare, bitmaps, parts, first = [], [], [], []
                 for shingles in shingle_sets(block, shingle_words):
                     n = len(shingles)
                     marked = np.zeros(64 * BITMAP_WORDS, bool)
                     marked[(shingles % U64(len(marked))).astype(np.int64)] = True
                     spare.append(n - np.count_nonzero(marked))
                     bitmaps.append(np.packbits(marked).view(np.int64))
+                    parts.append(np.unique((shingles[shingles % U64(8) == 0] >> U64(3)).astype(np.uint32)).view(np.int32))
                     order = rarity[shingles >> U64(64 - SLOT_BITS)] << U64(56) | shingles >> U64(8)
                     first.append(np.sort(order)[:n + percent * -n // 100 + 1 if n else 0].view(np.int64))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(block.first, len(block)), pa.array(spare, pa.int32()),
-                    lists(bitmaps, pa.int64()), lists(first, pa.int64())], ["doc_id", "spare", "bitmap", "first"])
+                    lists(bitmaps, pa.int64()), lists(parts, pa.int32()), lists(first, pa.int64())],
+                    ["doc_id", "spare", "bitmap", "part", "first"])
     return run
 
 
@@ -112,7 +116,7 @@ def _links(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int)
     """The pairs ``a, b`` whose whole sets are similar enough."""
     pairs = staged(pairs.distinct(), "pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = staged(texts.join(staged(paired, "paired"), "doc_id").mapInArrow(
+    sets = staged(likely_rows(texts, staged(paired, "paired")).mapInArrow(
         _shingles(shingle_words), "doc_id long, shingles array<long>"), "shingles")
     for side in "a", "b":
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}")), side)
@@ -121,10 +125,28 @@ def _links(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int)
     return staged(pairs.where(alike).select("a", "b"), "links")
 
 
+def _bitmaps(first: DataFrame, *columns: str) -> DataFrame:
+    return first.select("doc_id", "spare", *columns, *[F.col("bitmap")[k].alias(name) for k, name in enumerate(BITS)])
+
+
+def _possible(pairs: DataFrame, first: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sizes, bitmaps and eighths leave room for a link.
+
+    Two sets have at most as many shingles in common as their eighths have, and the
+    smaller number of those left. That settles most pairs of long texts, whose
+    bitmaps are full.
+    """
+    sets, pairs = _bitmaps(first, "n_shingles", "part"), pairs.distinct()
+    for side in "a", "b":
+        pairs = pairs.join(_side(sets, side), F.col(side) == F.col(f"{side}_doc_id"))
+    eighths = "size(array_intersect(a_part, b_part)) + least(a_n_shingles - size(a_part), b_n_shingles - size(b_part))"
+    return pairs.where(f"{100 + percent} * {COMMON} >= {percent} * (a_n_shingles + b_n_shingles)").where(
+        f"{100 + percent} * ({eighths}) >= {percent} * (a_n_shingles + b_n_shingles)").select("a", "b")
+
+
 def _leaves(members: DataFrame, first: DataFrame) -> DataFrame:
     """The members of open buckets as leaves, numbered without gaps by bucket, group and size."""
-    bits = [F.col("bitmap")[k].alias(name) for k, name in enumerate(BITS)]
-    leaves = members.join(first.select("doc_id", "spare", *bits), "doc_id")
+    leaves = members.join(_bitmaps(first), "doc_id")
     sorted_ = staged(leaves.orderBy("bucket", "component", "n_shingles", "rest").withColumn(
         "number", F.monotonically_increasing_id()), "leaves")
     part = F.shiftright("number", 33)
@@ -151,10 +173,9 @@ def _side(nodes: DataFrame, side: str) -> DataFrame:
 
 def _may_link(percent: int) -> Column:
     """Whether documents below nodes a and b can be similar enough without being in one group already."""
-    common = " + ".join(f"bit_count(a_{name} & b_{name})" for name in BITS)
     return F.expr(f"""a_node <= b_node and not (a_group = b_last_group and b_group = a_last_group)
         and 100 * a_most >= {percent} * b_least and 100 * b_most >= {percent} * a_least
-        and {100 + percent} * least(a_rest, b_rest, {common} + least(a_spare, b_spare)) >= {percent} * (a_least + b_least)""")
+        and {100 + percent} * least(a_rest, b_rest, {COMMON}) >= {percent} * (a_least + b_least)""")
 
 
 def _tree_pairs(leaves: DataFrame, percent: int) -> DataFrame:
@@ -198,14 +219,14 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
         F.max(F.struct("weight", "doc_id", "n_shingles", "rest")).alias("t"))
     near = members.join(typical, "bucket").where(
         f"doc_id <> t.doc_id and {100 + percent} * least(rest, t.rest) >= {percent} * (n_shingles + t.n_shingles)")
-    links = _links(near.select(F.least("doc_id", "t.doc_id").alias("a"), F.greatest("doc_id", "t.doc_id").alias("b")),
-                   texts, shingle_words, percent)
+    near = near.select(F.least("doc_id", "t.doc_id").alias("a"), F.greatest("doc_id", "t.doc_id").alias("b"))
+    links = _links(_possible(near, first, percent), texts, shingle_words, percent)
 
     groups = connected_components(links).withColumnRenamed("id", "doc_id")
     members = members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     open_ = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("bucket")
-    pairs = _tree_pairs(_leaves(members.join(open_, "bucket"), first), percent)
+    pairs = _possible(_tree_pairs(_leaves(members.join(open_, "bucket"), first), percent), first, percent)
     components = connected_components(links.union(_links(pairs, texts, shingle_words, percent)))
 
     reached = distinct.join(components.withColumnRenamed("id", "first_id"), "first_id", "left")
