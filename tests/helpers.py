@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import json
 
 from ticksmith.schemas import MESSAGES
@@ -26,3 +28,10 @@ def raw_record(topic, value: bytes | None, offset, key=b"P", partition=0, log_ti
 
 def messages(spark, rows):
     return spark.createDataFrame(rows, MESSAGES)
+
+
+def plan_text(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()

@@ -2,19 +2,10 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
-
+from helpers import plan_text
 from ticksmith.plans import archive, board, quotes
 
 
-def plan_text(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
-    return out.getvalue()
-
-
 def test_decode_and_board_stay_in_the_jvm(spark, sf001):
     for df in (quotes.quote_decode(spark, sf001), board.spread_board(spark, sf001), board.latest_quote(spark, sf001)):
         text = plan_text(df)

archive_compaction: read archived records once per table and once per rewrite

Symptom: The archiver read each batch six times to fill three tables, and compaction worked out its deduplicated records twice.
Evidence: Over 0.2 million records the profiler counted 2,266,977 rows read and 61 MB shuffled; three scans only looked for the days touched, and each table scanned the records of all three.
Fix: A parsed batch lies in one folder per kind of topic, the days touched follow from the folders written, and compaction looks closer only at folders larger than one file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1610 -> 1290 s, shuffle 5.81 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 3.46 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 570 -> 168 MB; at 6 GB of input CPU 5767 -> 4710 s, shuffle 34.80 -> 27.30 GB, spill 0.25 -> 0.00 GB, read 34.47 -> 21.32 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 1589 -> 1382 s, shuffle 5.81 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 3.46 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 570 -> 168 MB.

@@ -34,6 +34,13 @@ def remove_folders(spark: SparkSession, root: str, folders: list[str]) -> None:
         fs.delete(jvm.org.apache.hadoop.fs.Path(f"{root}/{folder}"), True)
 
 
+def folder_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """What follows ``prefix`` in the names of the folders under ``path`` that begin with it."""
+    fs, folder, _ = _fs(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(folder) if status.isDirectory()]
+    return [name[len(prefix):] for name in names if name.startswith(prefix)]
+
+
 class VersionedTable:
     """A small table whose versions are numbered by the micro-batch that wrote them."""
 
